@@ -75,6 +75,7 @@ def layout(
     spec: SeriesSpec = SeriesSpec(),
     carry: Sequence[str] = (),
     unit_info: DataFrame | None = None,
+    positions: bool = True,
 ) -> DataFrame:
     """Add block and position columns to readings with a unique cycle per unit.
 
@@ -84,7 +85,8 @@ def layout(
     non-null value of ``c`` in earlier blocks of the unit (NULL in the first block).
     ``unit_info`` (keyed by the unit columns) is attached through the small block
     table, so unit-wide values reach the rows without a join on the unit key alone,
-    which would send a long unit to one task.
+    which would send a long unit to one task.  ``positions=False`` skips the
+    per-block sort when only unit-wide values are needed.
     """
     b = df.withColumn(BLOCK, spec.block())
     aggs = [
@@ -113,6 +115,8 @@ def layout(
     if unit_info is not None:
         blocks = blocks.join(unit_info, on=list(spec.unit), how="left")
     joined = b.join(blocks, on=spec.keys(), how="inner")
+    if not positions:
+        return joined
     return joined.withColumn(POS, F.col(BFIRST) + F.row_number().over(spec.block_window()) - F.lit(1))
 
 
