@@ -56,26 +56,29 @@ def histogram(values: DataFrame, keys: Sequence[str], bins: int, value: str = "v
 def pair_correlations(df: DataFrame, keys: Sequence[str], columns: Sequence[str], pairs=None) -> DataFrame:
     """Signed Pearson correlation of column pairs on rows where both are present and finite.
 
-    One aggregate computes every pair; NULL when fewer than two rows pair up or
-    either column is constant on them.  Returns ``keys..., col_a, col_b, n_pairs, r``.
+    Each row expands into its column pairs (a generator, no shuffle), and one
+    aggregate with four stable online statistics per (group, pair) reduces them; the
+    map-side step collapses each task's pairs before the shuffle.  NULL when fewer
+    than two rows pair up or either column is constant on them.  Returns
+    ``keys..., col_a, col_b, n_pairs, r``.
     """
     keys = list(keys)
     if pairs is None:
         pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
-    fin = df.select(*keys, *[finite(c).alias(c) for c in columns])
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa, xb = F.when(both, F.col(a)), F.when(both, F.col(b))
-        aggs += [
-            F.count(F.when(both, 1)).alias(f"n{k}"),
-            F.covar_samp(xa, xb).alias(f"c{k}"),
-            F.stddev_samp(xa).alias(f"sa{k}"),
-            F.stddev_samp(xb).alias(f"sb{k}"),
-        ]
-    wide = fin.groupBy(*keys).agg(*aggs)
-    entries = []
-    for k, (a, b) in enumerate(pairs):
-        r = F.when(F.col(f"n{k}") >= 2, F.try_divide(F.col(f"c{k}"), F.col(f"sa{k}") * F.col(f"sb{k}")))
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"n{k}").alias("n_pairs"), r.alias("r")))
-    return wide.select(*keys, F.inline(F.array(*entries)))
+    used = sorted({x for p in pairs for x in p})
+    fin = df.select(*keys, *[finite(c).alias(c) for c in used])
+    # one SQL generator expression: building hundreds of Column objects one by one is slow
+    entries = ", ".join(
+        f"named_struct('col_a', '{a}', 'col_b', '{b}', "
+        f"'xa', CASE WHEN `{b}` IS NOT NULL THEN `{a}` END, 'xb', CASE WHEN `{a}` IS NOT NULL THEN `{b}` END)"
+        for a, b in pairs
+    )
+    long = fin.selectExpr(*[f"`{k}`" for k in keys], f"inline(array({entries}))")
+    stats = long.groupBy(*keys, "col_a", "col_b").agg(
+        F.count("xa").alias("n_pairs"),
+        F.covar_samp("xa", "xb").alias("_c"),
+        F.stddev_samp("xa").alias("_sa"),
+        F.stddev_samp("xb").alias("_sb"),
+    )
+    r = F.when(F.col("n_pairs") >= 2, F.try_divide(F.col("_c"), F.col("_sa") * F.col("_sb")))
+    return stats.select(*keys, "col_a", "col_b", "n_pairs", r.alias("r"))
