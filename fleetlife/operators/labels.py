@@ -69,16 +69,20 @@ def labelled_layout(
     *,
     carry=(),
     positions: bool = False,
+    unit_info: DataFrame | None = None,
 ) -> DataFrame:
     """Readings laid out as series with ``rul`` (NULL for test units without accepted truth).
 
-    Without ``truth_lines`` only train readings get a label.
+    Without ``truth_lines`` only train readings get a label.  ``unit_info`` adds
+    further per-unit columns (such as a model split) through the block table.
     """
     info = None
     if truth_lines is not None:
         info = test_truth(readings, truth_lines)
+    if unit_info is not None:
+        info = unit_info if info is None else info.join(unit_info, list(spec.unit), "full_outer")
     pf = S.layout(readings, spec, carry=carry, unit_info=info, positions=positions)
-    if info is None:
+    if "truth_rul" not in pf.columns:
         pf = pf.withColumn("truth_rul", F.lit(None).cast("int"))
     return pf.withColumn("rul", rul_expr())
 
