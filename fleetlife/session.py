@@ -55,3 +55,20 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def run_folder(spark: SparkSession, job: str, name: str | None = None) -> str:
     """A folder for one job below the checkpoint root; a fresh one unless ``name`` is given."""
     return f"{checkpoint_root(spark)}/fleetlife/{job}/{name or uuid.uuid4().hex}"
+
+
+def reuse(df):
+    """Materialise ``df`` once for several later passes.
+
+    With a checkpoint folder configured the rows are written there (lineage cut, so
+    a lost executor costs a re-read, not a recomputation); otherwise they are
+    persisted in memory and on local disk.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
