@@ -74,15 +74,17 @@ def correlated_drops(
     candidates: DataFrame,
     columns: Sequence[str],
     threshold: float = CORRELATION_THRESHOLD,
+    pairs=None,
 ) -> DataFrame:
     """Columns dropped as redundant: ``keys..., column_name, partner, abs_r``.
 
     ``candidates`` lists ``keys..., column_name, position`` of the columns that
     reach the correlation rule; the partner is the lowest-positioned candidate
-    whose absolute correlation exceeds ``threshold``.
+    whose absolute correlation exceeds ``threshold``.  ``pairs`` limits the
+    correlations computed (default: every pair of ``columns``).
     """
     keys = list(keys)
-    corr = pair_correlations(df, keys, columns)
+    corr = pair_correlations(df, keys, columns, pairs)
     ca = candidates.select(*keys, F.col("column_name").alias("col_a"), F.col("position").alias("pa"))
     cb = candidates.select(*keys, F.col("column_name").alias("col_b"), F.col("position").alias("pb"))
     hits = (
@@ -114,9 +116,16 @@ def clean_report(
     columns = sorted(columns, key=sensor_number)
     staged = reasons(column_stats(df, keys, columns), keys, variance_threshold)
     survivors = staged.where(F.col("stage").isNull()).select(*keys, "column_name", "position")
-    corr = correlated_drops(df, keys, survivors, columns, threshold)
+    # the survivor table is tiny (columns x groups): collecting it lets the pair
+    # aggregate cover only pairs that can matter
+    alive = {r["column_name"] for r in survivors.select("column_name").distinct().collect()}
+    kept = [c for c in columns if c in alive]
+    pairs = [(a, b) for i, a in enumerate(kept) for b in kept[i + 1 :]]
     early = staged.where(F.col("stage").isNotNull()).select(
         *keys, "column_name", F.col("stage").alias("reason"), F.lit(None).cast("string").alias("partner"), F.lit(None).cast("double").alias("abs_r")
     )
+    if not pairs:
+        return early
+    corr = correlated_drops(df, keys, survivors, columns, threshold, pairs)
     late = corr.select(*keys, "column_name", F.lit("correlated").alias("reason"), "partner", "abs_r")
     return early.unionByName(late)

@@ -26,8 +26,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -47,6 +50,10 @@ HOME = "_home"
 
 LAYOUT_COLUMNS = (BLOCK, POS, N_UNIT, FIRST_CYCLE, LAST_CYCLE, BSEQ, N_BLOCKS, BFIRST, NB)
 
+# The per-block Python functions below run in executors' Python workers, which
+# need not have this package installed: ship their code with the task instead.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass(frozen=True)
 class SeriesSpec:
