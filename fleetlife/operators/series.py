@@ -67,7 +67,9 @@ class SeriesSpec:
         return F.floor((F.col(self.cycle) - F.lit(1)) / F.lit(self.block_cycles)).cast("long")
 
     def block_window(self) -> WindowSpec:
-        return Window.partitionBy(*self.unit, BLOCK).orderBy(self.cycle)
+        # The block count is constant within a block; keeping it in the partition
+        # key lets filters on it (multi-block units only) run below the sort.
+        return Window.partitionBy(*self.unit, BLOCK, N_BLOCKS).orderBy(self.cycle)
 
     def keys(self) -> list[str]:
         return [*self.unit, BLOCK]
@@ -155,17 +157,20 @@ def trailing(
         return main
     local_index = F.col(POS) - F.col(BFIRST)
     crosses = (F.col(BSEQ) > 1) & (local_index < lookback)
-    carried = list(dict.fromkeys([*pf.columns]))
-    heads = pf.where(crosses).select(*carried, F.col(BSEQ).alias(TARGET), F.lit(True).alias(HOME))
     tail = (F.col(BSEQ) < F.col(N_BLOCKS)) & (local_index >= F.col(NB) - F.lit(lookback))
-    halo = (
-        pf.where(tail)
-        .join(_next_blocks(pf, spec, lookback), on=[*spec.unit, BSEQ], how="inner")
-        .select(*carried, F.explode("_next").alias("_t"))
-        .where(F.col(POS) >= F.col("_t.first") - F.lit(lookback))
-        .select(*carried, F.col("_t.seq").alias(TARGET), F.lit(False).alias(HOME))
+    carried = list(dict.fromkeys([*pf.columns]))
+    # one pass over the rows of long units: a row near a block's start is evaluated
+    # at home; a row near a block's end also serves as halo of the later blocks
+    candidates = pf.where((F.col(N_BLOCKS) > 1) & (crosses | tail)).join(
+        _next_blocks(pf, spec, lookback), on=[*spec.unit, BSEQ], how="left"
+    )
+    home = F.when(crosses, F.array(F.struct(F.col(BSEQ).alias("seq"), F.lit(True).alias("home"))))
+    reach = F.filter(F.coalesce(F.col("_next"), F.array()), lambda t: F.col(POS) >= t["first"] - F.lit(lookback))
+    away = F.when(tail, F.transform(reach, lambda t: F.struct(t["seq"].alias("seq"), F.lit(False).alias("home"))))
+    targets = F.concat(F.coalesce(home, F.array()), F.coalesce(away, F.array()))
+    edge = candidates.select(*carried, F.explode(targets).alias("_t")).select(
+        *carried, F.col("_t.seq").alias(TARGET), F.col("_t.home").alias(HOME)
     )
-    edge = heads.unionByName(halo)
     we = Window.partitionBy(*spec.unit, TARGET).orderBy(spec.cycle)
     fixed = edge.select(*keep, HOME, *build(we)).where(F.col(HOME)).drop(HOME)
     return main.where(~crosses).unionByName(fixed)
