@@ -23,11 +23,10 @@ sort evaluate them, exactly like a plain per-unit window.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import sys
-
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle

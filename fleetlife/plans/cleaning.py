@@ -69,7 +69,7 @@ def correlation_matrix(spark: SparkSession, tables: str) -> DataFrame:
     return pair_correlations(_train(spark, tables, SENSORS), ["dataset"], SENSORS)
 
 
-# Reference SQL of the jobs above, for cross-checking in DuckDB.
+# Cross-check SQL of the jobs above, for DuckDB over views named like the tables.
 
 _CHECKED_STATS = ",\n".join(
     f"""struct_pack(column_name := '{c}', position := {i}, n_null := count(*) FILTER (WHERE {c} IS NULL),

@@ -100,7 +100,7 @@ def error_box_stats(spark: SparkSession, tables: str) -> DataFrame:
     return Q.box_stats(val, ["model_name", "rul_range"], "error")
 
 
-# Reference SQL of the jobs above, for cross-checking in DuckDB.
+# Cross-check SQL of the jobs above, for DuckDB over views named like the tables.
 
 CURRENT_CTE = """
 current_scores AS (

@@ -81,7 +81,7 @@ def ewma_features(spark: SparkSession, tables: str) -> DataFrame:
     return FT.long_format(wide, READING, entries)
 
 
-# Reference SQL of the jobs above, for cross-checking in DuckDB.
+# Cross-check SQL of the jobs above, for DuckDB over views named like the tables.
 
 _LONG_SENSORS_CTE = f"""
 long_readings AS (

@@ -240,7 +240,7 @@ def cycle_gap_report(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-# Reference SQL of the jobs above, for cross-checking in DuckDB.
+# Cross-check SQL of the jobs above, for DuckDB over views named like the tables.
 
 BRONZE_KEYS_SQL = f"""
 SELECT dataset, split, engine_id, time_cycles, arg_min(batch_id, received_at) AS batch_id,

@@ -144,7 +144,7 @@ def filter_units(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-# Reference SQL of the jobs above, for cross-checking in DuckDB.
+# Cross-check SQL of the jobs above, for DuckDB over views named like the tables.
 
 TRUTH_VALUES_SQL = with_ctes(
     READINGS_CTE, TRUTH_CTE, body="SELECT batch_id, line_no, truth_rul FROM truth_values"

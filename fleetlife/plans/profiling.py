@@ -127,7 +127,7 @@ def scaling_ranges(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-# Reference SQL of the jobs above, for cross-checking in DuckDB.
+# Cross-check SQL of the jobs above, for DuckDB over views named like the tables.
 
 TRAIN_VALUES_CTE = f"""
 train_values AS (
