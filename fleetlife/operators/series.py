@@ -322,12 +322,21 @@ def ewma(
         pdf = pdf.sort_values(POS)
         pos = pdf[POS].to_numpy()
         out = pdf[out_cols].copy()
-        for c, s, n in names:
-            v = pdf[c].to_numpy(dtype=float)
-            y, a = _ewm_local(v, pos, 2.0 / (s + 1.0))
-            yin = pdf[f"_yin_{n}"].to_numpy(dtype=float)
-            delta = np.nan_to_num(pdf[f"_delta_{n}"].to_numpy(dtype=float), nan=0.0)
-            out[n] = np.where(np.isnan(a), yin, y + np.nan_to_num(a, nan=0.0) * delta)
+        values = pdf[list(cols)].astype(float)
+        for s in spans:
+            alpha = 2.0 / (s + 1.0)
+            # one vectorised pass per span over every sensor of the block
+            local = values.ewm(alpha=alpha, adjust=False, ignore_na=False).mean()
+            for c in cols:
+                n = f"{c}_ewma_{s}"
+                yin = pdf[f"_yin_{n}"].to_numpy(dtype=float)
+                delta = pdf[f"_delta_{n}"].to_numpy(dtype=float)
+                if np.isnan(yin).all() and np.nan_to_num(delta, nan=0.0).max(initial=0.0) == 0.0 and np.nan_to_num(delta, nan=0.0).min(initial=0.0) == 0.0:
+                    out[n] = local[c].to_numpy()
+                    continue
+                y, a = _ewm_local(values[c].to_numpy(), pos, alpha)
+                delta = np.nan_to_num(delta, nan=0.0)
+                out[n] = np.where(np.isnan(a), yin, y + np.nan_to_num(a, nan=0.0) * delta)
         return out
 
     with_carry = src.join(carries, on=keys, how="left")
