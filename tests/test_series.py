@@ -16,7 +16,7 @@ UNIT = ("engine_id",)
 
 
 def small_case(spark):
-    # unit 1 trends, unit 2 is constant and shorter than the lag, unit 3 has one row
+    # made-up series for the test: unit 1 trends, unit 2 is constant and shorter than the lag, unit 3 has one row
     rows = [(1, 1, 10.0), (1, 2, 12.0), (1, 3, 11.0), (1, 4, 15.0), (1, 5, 20.0), (2, 1, 7.0), (2, 2, 7.0), (3, 1, 100.0)]
     return spark.createDataFrame(rows, "engine_id long, time_cycles int, x double")
 

@@ -30,6 +30,7 @@ def test_truth_lines_strip_space_and_quarantine_bad_lines(spark):
 
 
 def _readings(spark, rows):
+    """Readings from made-up lines built by each test."""
     df = spark.createDataFrame(
         rows, "engine_id long, time_cycles int, dataset string, split string, batch_id long, received_at timestamp, x double"
     )
