@@ -76,6 +76,51 @@ def load_dataset(spark: SparkSession, tables: str) -> DataFrame:
     return pf.where(F.col("rul").isNotNull()).select("dataset", "split", "engine_id", "time_cycles", "rul")
 
 
+def rejected_test_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Test files whose truth does not match their engines one to one, with the reason.
+
+    Their readings get no label.  Engines found in several test files are listed
+    with reason ``engine_in_several_files``.
+    """
+    files = test_truth_coverage(spark, tables).where(F.col("status") != "ok").select(
+        "batch_id", F.lit(None).cast("long").alias("engine_id"), F.col("status").alias("reason")
+    )
+    r = unit_readings(spark, tables, ["batch_id"], split="test")
+    multi = (
+        L.test_units(r)
+        .where(F.col("n_files") > 1)
+        .select("batch_id", "engine_id", F.lit("engine_in_several_files").alias("reason"))
+    )
+    return files.unionByName(multi)
+
+
+def labelled_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Labelled readings and distinct engines per data set and split."""
+    return load_dataset(spark, tables).groupBy("dataset", "split").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.countDistinct("engine_id").alias("n_engines")
+    )
+
+
+def write_labelled(spark: SparkSession, tables: str, path: str) -> None:
+    """Write labelled readings per data set and split, without columns empty there.
+
+    Each (data set, split) goes to ``{path}/dataset={d}/split={s}`` with every raw
+    column that holds a value in it, plus ``rul``.
+    """
+    from fleetlife.plans.ingest import CHECKED, empty_columns
+
+    empty = {}
+    for row in empty_columns(spark, tables).collect():
+        empty.setdefault((row["dataset"], row["split"]), set()).add(row["column_name"])
+    r = unit_readings(spark, tables, ["batch_id", *CHECKED])
+    labelled = L.labelled(r, T.rul_file_lines(spark, tables))
+    groups = [(g["dataset"], g["split"]) for g in labelled.select("dataset", "split").distinct().collect()]
+    for ds, sp in groups:
+        keep = [c for c in labelled.columns if c not in empty.get((ds, sp), set()) and c != "truth_rul"]
+        part = labelled.where((F.col("dataset") == ds) & (F.col("split") == sp)).select(*keep)
+        part.write.mode("overwrite").parquet(f"{path}/dataset={ds}/split={sp}")
+
+
 def clip_rul(spark: SparkSession, tables: str) -> DataFrame:
     """Remaining life capped at 125 cycles, both splits."""
     pf = labelled_layout(spark, tables)
