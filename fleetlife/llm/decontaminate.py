@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.llm.words import index_words, pieces, texts_of
+from fleetlife.llm.words import PUNCTUATION, bare, index_words, pieces, texts_of
 
 WINDOW = 5
 SIMILARITY = 0.8
@@ -40,29 +40,27 @@ NAMES = (
     b"susan tim tina tom weng william"
 ).split()
 
-_EDGES = re.compile(rb"^[!-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+$")
 _NUMBER = re.compile(rb"^[0-9][0-9.,:/]*(?:st|nd|rd|th)?$")
-_SLOTS = {b"number": 1, b"unit": 2, b"name": 3}
 _FACTOR = 0x9E3779B97F4A7C15
 
 
 def _kinds(distinct: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """Of each distinct word: its bare form, hash, slot type (0: none) and whether it may be a name by its capital."""
+    """Of each distinct word: its bare form, hash, slot type (0: none, 1: number, 2: unit, 3: name) and whether it may be a name by its capital."""
     numbers, units, names = set(NUMBERS), set(UNITS), set(NAMES)
-    bare, slots, capital = [], np.zeros(len(distinct), np.int8), np.zeros(len(distinct), bool)
+    plain, slots, capital = [], np.zeros(len(distinct), np.int8), np.zeros(len(distinct), bool)
     for i, word in enumerate(distinct):
-        inner = _EDGES.sub(b"", word)
-        low = inner.decode("utf-8", "replace").lower().encode()
-        bare.append(low)
-        if low in numbers or _NUMBER.match(low):
+        low = bare(word)
+        plain.append(low)
+        if low[:1].isdigit() and _NUMBER.match(low) or low in numbers:
             slots[i] = 1
         elif low in units:
             slots[i] = 2
         elif low in names:
             slots[i] = 3
-        elif inner[:1].isupper() and inner[1:].islower():
-            capital[i] = True
-    return bare, np.array([xxhash.xxh3_64_intdigest(word) for word in bare], np.uint64), slots, capital
+        elif not word.islower():
+            inner = word.strip(PUNCTUATION)
+            capital[i] = inner[:1].isupper() and inner[1:].islower()
+    return plain, np.array(list(map(xxhash.xxh3_64_intdigest, plain)), np.uint64), slots, capital
 
 
 class Templates:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlife.llm.words import IndexedWords, index_words, pieces, texts_of
+from fleetlife.llm.words import IndexedWords, bare, index_words, pieces, texts_of
 from fleetlife.session import reuse
 
 TRAINING_DOCUMENTS = 20_000
@@ -30,14 +30,12 @@ BELIEF = 20
 INSULTS = b"clown disgusting idiot loser moron pathetic scum stupid trash worthless".split()
 
 _SYMBOLS = re.compile(rb"[#*$%&|<>{}\\^~]")
-_SHOUT = re.compile(rb"!!|\?\?")
-_EDGES = re.compile(rb"^[!-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+$")
 VOTERS = ("symbols", "capitals", "shouts", "repeats", "few_kinds", "long_words", "insults")
 
 
 def _word_hash(word: bytes) -> int:
-    """Hash of a word without punctuation at its ends and with A-Z in lower case."""
-    return xxhash.xxh3_64_intdigest(_EDGES.sub(b"", word).lower())
+    """Hash of a word in lower case without punctuation at its ends."""
+    return xxhash.xxh3_64_intdigest(bare(word))
 
 
 def _word_facts(distinct: list[bytes], abusive: set[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -47,9 +45,9 @@ def _word_facts(distinct: list[bytes], abusive: set[int]) -> tuple[np.ndarray, n
         hashed = _word_hash(word)
         buckets[i] = hashed % BUCKETS
         flags[i] = (
-            _SYMBOLS.search(word) is not None,
+            not word.isalnum() and _SYMBOLS.search(word) is not None,
             len(word) > 1 and word.isupper(),
-            _SHOUT.search(word) is not None,
+            word.endswith((b"!!", b"??")),
             len(word) > 60,
             hashed in abusive,
         )
@@ -85,14 +83,17 @@ def flaw_likelihoods(patterns: np.ndarray, counts: np.ndarray, steps: int = 50)
     Returns the likelihood of each pattern to mean a bad document, and the estimated
     share of good and of bad documents in which each voter finds its flaw.  Votes alone
     can't tell which of two groups is the good one, so the estimate starts from, and is
-    held near, the belief that voters rarely find flaws in good documents.
+    held near, the belief that voters rarely find flaws in good documents.  What is bad
+    is learned only from documents in which some voter found a flaw.
     """
+    flawed = patterns.any(1)
     belief = BELIEF * counts.sum()
-    bad = np.where(patterns.any(1), 0.9, 0.01)
+    bad = np.where(flawed, 0.9, 0.01)
     rates = np.zeros((2, patterns.shape[1]))
     for _ in range(steps):
-        weights = np.stack([(1 - bad) * counts, bad * counts])
-        share = (weights.sum(1) + 1) / (counts.sum() + 2)
+        weights = np.stack([(1 - bad) * counts, bad * counts * flawed])
+        found = (weights[1].sum() + 1) / (counts.sum() + 2)
+        share = np.array([1 - found, found])
         rates = (weights @ patterns + [[FALSE_ALARMS * belief], [1]]) / (weights.sum(1, keepdims=True) + [[belief], [2]])
         logs = np.log(share) + patterns @ np.log(rates).T + (1 - patterns) @ np.log(1 - rates).T
         bad = 1 / (1 + np.exp(np.clip(logs[:, 0] - logs[:, 1], -50, 50)))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PIECE_BYTES = 8 << 20
+PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class IndexedWords(NamedTuple):
@@ -32,6 +33,12 @@ def texts_of(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.large_binary()).to_pylist()]
 
 
+def bare(word: bytes) -> bytes:
+    """A word in lower case, without ASCII punctuation at its ends."""
+    inner = word.strip(PUNCTUATION)
+    return inner.lower() if inner.isascii() else inner.decode("utf-8", "replace").lower().encode()
+
+
 def pieces(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a piece holds about ``PIECE_BYTES`` of text, or one longer text."""
     for batch in batches:
