@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from fleetlife.functions.columns import finite
@@ -136,7 +136,3 @@ def long_format(df: DataFrame, keys: Sequence[str], entries: list[tuple[dict, di
         fields = [F.lit(v).alias(k) for k, v in labels.items()] + [F.col(c).alias(k) for k, c in values.items()]
         structs.append(F.struct(*fields))
     return df.select(*keys, F.inline(F.array(*structs)))
-
-
-def window_frame_unbounded(spec: SeriesSpec) -> WindowSpec:
-    return Window.partitionBy(*spec.unit, S.BLOCK)

@@ -42,7 +42,7 @@ def histogram(values: DataFrame, keys: Sequence[str], bins: int, value: str = "v
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     bounds = bounds.withColumn("_w", width)
     b = F.least(F.floor((F.col(value) - F.col("_lo")) / F.col("_w")).cast("int") + 1, F.lit(bins))
-    counts = values.join(bounds, keys).groupBy(*keys, b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    counts = values.join(F.broadcast(bounds), keys).groupBy(*keys, b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     grid = bounds.select(*keys, "_lo", "_w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return grid.join(counts, [*keys, "bin"], "left").select(
         *keys,

@@ -3,9 +3,11 @@
 ``percentile`` keeps every distinct value of a group in memory, and a window
 ordered by value sends a whole group to one task.  Here a quantile sketch
 (``percentile_approx``, rank error at most n / accuracy) first brackets each
-wanted rank.  Only the values inside a bracket, about 4n / accuracy per group and
+wanted rank.  Equal values are counted first, so a value that fills most of a group is
+one row.  Only the values inside a bracket, about 4n / accuracy per group and
 probability, are ranked exactly; the count of values below the bracket gives their
-global rank.  A bracket that misses its rank (never, within the sketch's
+global rank.  Tables of brackets and fences have a few rows per group, so they are
+broadcast; groups are data sets with sensors or models, not units.  A bracket that misses its rank (never, within the sketch's
 guarantee) widens to the whole group, so the result is exact either way.
 
 Quantiles interpolate linearly: the p-quantile of n sorted values v[0..n-1] is at
@@ -36,6 +38,7 @@ def exact_quantiles(
     """
     keys = list(keys)
     v = values.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    distinct = v.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     margin = 2.0 / accuracy
     edges = []
     for p in probs:
@@ -64,38 +67,33 @@ def exact_quantiles(
     )
     # how many values fall below each bracket, and whether the bracket holds ranks r and r+1
     counted = (
-        v.join(stats, keys)
+        distinct.join(F.broadcast(stats), keys)
         .groupBy(*keys, "i")
         .agg(
-            F.count(F.when(F.col("_v") < F.col("lo"), 1)).alias("below"),
-            F.count(F.when(F.col("_v") <= F.col("hi"), 1)).alias("upto"),
+            F.sum(F.when(F.col("_v") < F.col("lo"), F.col("_c")).otherwise(0)).alias("below"),
+            F.sum(F.when(F.col("_v") <= F.col("hi"), F.col("_c")).otherwise(0)).alias("upto"),
         )
     )
+    holds = (F.col("below") <= F.col("r")) & (F.col("upto") >= F.least(F.col("r") + 2, F.col("_n")))
     checked = stats.join(counted, [*keys, "i"]).select(
         *keys,
         "i",
         "_n",
         "r",
         "frac",
-        F.when(
-            (F.col("below") <= F.col("r")) & (F.col("upto") >= F.least(F.col("r") + 2, F.col("_n"))), F.col("lo")
-        ).otherwise(F.col("_min")).alias("lo"),
-        F.when(
-            (F.col("below") <= F.col("r")) & (F.col("upto") >= F.least(F.col("r") + 2, F.col("_n"))), F.col("hi")
-        ).otherwise(F.col("_max")).alias("hi"),
-        F.when((F.col("below") <= F.col("r")) & (F.col("upto") >= F.least(F.col("r") + 2, F.col("_n"))), F.col("below"))
-        .otherwise(F.lit(0))
-        .alias("below"),
+        F.when(holds, F.col("lo")).otherwise(F.col("_min")).alias("lo"),
+        F.when(holds, F.col("hi")).otherwise(F.col("_max")).alias("hi"),
+        F.when(holds, F.col("below")).otherwise(F.lit(0)).alias("below"),
     )
-    inside = v.join(checked, keys).where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
+    inside = distinct.join(F.broadcast(checked), keys).where((F.col("_v") >= F.col("lo")) & (F.col("_v") <= F.col("hi")))
     w = Window.partitionBy(*keys, "i").orderBy("_v")
-    ranked = inside.withColumn("_rank", F.row_number().over(w) - 1 + F.col("below"))
-    picked = ranked.where((F.col("_rank") == F.col("r")) | (F.col("_rank") == F.col("r") + 1))
-    per_prob = picked.groupBy(*keys, "i").agg(
+    ranked = inside.withColumn("_after", F.sum("_c").over(w) + F.col("below"))
+    at = lambda rank: (F.col("_after") > rank) & (F.col("_after") - F.col("_c") <= rank)
+    per_prob = ranked.groupBy(*keys, "i").agg(
         F.max("_n").alias("_n"),
         F.max("frac").alias("frac"),
-        F.max(F.when(F.col("_rank") == F.col("r"), F.col("_v"))).alias("a"),
-        F.max(F.when(F.col("_rank") == F.col("r") + 1, F.col("_v"))).alias("b"),
+        F.max(F.when(at(F.col("r")), F.col("_v"))).alias("a"),
+        F.max(F.when(at(F.col("r") + 1), F.col("_v"))).alias("b"),
     )
     q = F.when(F.col("b").isNull() | (F.col("frac") == 0), F.col("a")).otherwise(
         F.col("a") + (F.col("b") - F.col("a")) * F.col("frac")
@@ -122,7 +120,7 @@ def box_stats(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
     inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
     return (
-        v.join(fences, keys)
+        v.join(F.broadcast(fences), keys)
         .groupBy(*keys, "q1", "median", "q3")
         .agg(
             F.min(F.when(inside, F.col("_v"))).alias("lower_whisker"),

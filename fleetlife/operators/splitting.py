@@ -20,11 +20,12 @@ TRAIN_SHARE = 0.7
 VALIDATION_END = 0.85
 
 
-def bucketed_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], bucket: Column) -> DataFrame:
+def bucketed_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], bucket: Column, most: int | None = None) -> DataFrame:
     """Add ``_rank`` (1-based, by ``order`` within ``group``) and ``_group_n``.
 
     ``bucket`` must not decrease along ``order``; each bucket should hold a bounded
-    number of rows.
+    number of rows.  With ``most``, only buckets that can hold a rank up to it are
+    ranked and returned.
     """
     group = list(group)
     b = df.withColumn("_bucket", bucket)
@@ -34,6 +35,8 @@ def bucketed_rank(df: DataFrame, group: Sequence[str], order: Sequence[Column |
     counts = counts.select(
         *group, "_bucket", F.coalesce(F.sum("_bn").over(earlier), F.lit(0)).alias("_offset"), F.sum("_bn").over(wg).alias("_group_n")
     )
+    if most is not None:
+        counts = counts.where(F.col("_offset") < most)
     inner = Window.partitionBy(*group, "_bucket").orderBy(*order)
     return (
         b.join(counts, [*group, "_bucket"])

@@ -55,7 +55,7 @@ def compare_models(spark: SparkSession, tables: str) -> DataFrame:
 def best_model(spark: SparkSession, tables: str) -> DataFrame:
     """The model with the lowest validation RMSE; ties follow the usual model order, then name."""
     m = compare_models(spark, tables)
-    order = F.coalesce(F.array_position(F.array(*[F.lit(x) for x in MODEL_ORDER]), F.col("model_name")), F.lit(len(MODEL_ORDER) + 1))
+    order = F.coalesce(F.nullif(F.array_position(F.array(*[F.lit(x) for x in MODEL_ORDER]), F.col("model_name")), F.lit(0)), F.lit(len(MODEL_ORDER) + 1))
     return m.orderBy("rmse", order, "model_name").limit(1).select("model_name", "rmse")
 
 

@@ -83,16 +83,7 @@ def ewma_features(spark: SparkSession, tables: str) -> DataFrame:
 
 # Cross-check SQL of the jobs above, for DuckDB over views named like the tables.
 
-_LONG_SENSORS_CTE = f"""
-long_readings AS (
-  SELECT dataset, split, engine_id, time_cycles, sensor, CASE WHEN isfinite(x) THEN x END AS x
-  FROM (UNPIVOT (SELECT dataset, split, engine_id, time_cycles, {", ".join(SENSORS)} FROM readings)
-        ON {", ".join(SENSORS)} INTO NAME sensor VALUE x)
-  UNION ALL
-  SELECT dataset, split, engine_id, time_cycles, s.sensor, NULL AS x
-  FROM readings, (VALUES {", ".join(f"('{s}')" for s in SENSORS)}) s(sensor) WHERE false
-)"""
-# UNPIVOT drops NULL values; rebuild the full grid so null readings stay in the frames.
+# One row per reading and sensor; null readings stay in the frames.
 _GRID_CTE = f"""
 grid AS (
   SELECT r.dataset, r.split, r.engine_id, r.time_cycles, s.sensor,

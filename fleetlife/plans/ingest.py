@@ -209,7 +209,18 @@ def unit_series(spark: SparkSession, tables: str, engine_id: int = 4200000000) -
     """One engine's whole history by cycle, values as delivered; the engine filter reaches the scan."""
     lines = T.engine_readings(spark, tables).where(F.col("engine_id") == F.lit(engine_id))
     r = R.readings(lines, [*SETTINGS, *SENSORS])
-    return r.select(*UNIT, CYCLE, *SETTINGS, *SENSORS).orderBy("dataset", "split", CYCLE)
+    return r.select(*UNIT, CYCLE, *SETTINGS, *SENSORS).orderBy(CYCLE, "dataset", "split")
+
+
+def last_cycles(spark: SparkSession, tables: str, n: int = 100) -> DataFrame:
+    """The last ``n`` readings of every train unit, the stretch before failure; all of a shorter unit.
+
+    The rank from the end follows from a reading's position and its unit's size, so a
+    long-running unit is never sorted as a whole.
+    """
+    rows = S.layout(unit_readings(spark, tables, ["sensor_3"], split="train"), SPEC)
+    from_end = (F.col(S.N_UNIT) - F.col(S.POS) + 1).cast("int")
+    return rows.select("dataset", "engine_id", CYCLE, from_end.alias("from_end"), "sensor_3").where(F.col("from_end") <= n)
 
 
 def unit_lifetimes(spark: SparkSession, tables: str) -> DataFrame:
@@ -242,6 +253,14 @@ def cycle_gap_report(spark: SparkSession, tables: str) -> DataFrame:
 
 # Cross-check SQL of the jobs above, for DuckDB over views named like the tables.
 
+LAST_CYCLES_SQL = with_ctes(
+    READINGS_CTE,
+    body="""
+SELECT dataset, engine_id, time_cycles, CAST(from_end AS INTEGER) AS from_end, sensor_3 FROM (
+  SELECT *, row_number() OVER (PARTITION BY dataset, engine_id ORDER BY time_cycles DESC) AS from_end
+  FROM readings WHERE split = 'train') WHERE from_end <= 100""",
+)
+
 BRONZE_KEYS_SQL = f"""
 SELECT dataset, split, engine_id, time_cycles, arg_min(batch_id, received_at) AS batch_id,
        min(received_at) AS received_at, count(*) AS n_copies

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.functions.columns import finite, seeded_hash
 from fleetlife.operators import labels as L
 from fleetlife.operators import profiling as P
 from fleetlife.operators import quantiles as Q
+from fleetlife.operators.splitting import bucketed_rank
 from fleetlife.plans.common import READINGS_CTE, TRUTH_CTE, LABELLED_CTE, train_layout, unit_readings, with_ctes
 from fleetlife.schema import CYCLE, SENSORS, SETTINGS, TRENDING_SENSORS
 
@@ -82,13 +83,16 @@ def setting_sensor_pairs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sample_rows(spark: SparkSession, tables: str, n: int = 2000, seed: int = 42) -> DataFrame:
-    """An exact-size seeded sample of train readings per data set (a per-group top-k by hash)."""
+    """An exact-size seeded sample of train readings per data set: the ``n`` first by hash.
+
+    Counts per hash prefix tell which prefixes can hold a member, and only their rows are sorted.
+    """
     pf = train_layout(spark, tables, ["sensor_3", "sensor_4", "sensor_7"])
     order = seeded_hash(seed, "engine_id", CYCLE)
-    w = Window.partitionBy("dataset").orderBy(order, "engine_id", CYCLE)
+    prefix = F.conv(F.substring("_order", 1, 4), 16, 10).cast("long")
     return (
-        pf.withColumn("_k", F.row_number().over(w))
-        .where(F.col("_k") <= n)
+        bucketed_rank(pf.withColumn("_order", order), ["dataset"], ["_order", "engine_id", CYCLE], prefix, most=n)
+        .where(F.col("_rank") <= n)
         .select("dataset", "engine_id", CYCLE, "rul", "sensor_3", "sensor_4", "sensor_7")
     )
 

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -39,36 +38,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or set ``fallback`` where none is set (local runs)."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        os.makedirs(fallback, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", fallback)
-        spark.sparkContext.setCheckpointDir(fallback)
-        root = fallback
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
-
-
 def run_folder(spark: SparkSession, job: str, name: str | None = None) -> str:
     """A folder for one job below the checkpoint root; a fresh one unless ``name`` is given."""
     return f"{checkpoint_root(spark)}/fleetlife/{job}/{name or uuid.uuid4().hex}"
 
 
-def reuse(df):
-    """Materialise ``df`` once for several later passes.
+def reuse(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once for several later passes, in the shared checkpoint folder.
 
-    With a checkpoint folder configured the rows are written there (lineage cut, so
-    a lost executor costs a re-read, not a recomputation); otherwise they are
-    persisted in memory and on local disk.
+    This cuts the lineage: a lost executor costs a re-read, not a recomputation.
     """
-    from pyspark import StorageLevel
-
-    spark = df.sparkSession
-    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)

@@ -5,7 +5,8 @@ delivered twice, or re-sent later.  A *reading* is the earliest received usable
 line of its (dataset, split, engine_id, time_cycles); ``n_copies`` counts the usable
 lines that share its key.
 
-Deduplication is one hash aggregate on the full reading key.  Its partial
+Deduplication is one aggregate on the full reading key (a hash aggregate unless a text
+column is carried).  Its partial
 (map-side) step collapses repeated deliveries before the shuffle, so even a key
 delivered millions of times costs one row per map task, and the key spreads a
 long-running unit over every reducer.
@@ -18,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlife.schema import CYCLE, MEASURES, READING_KEY, SPLITS
+from fleetlife.schema import CYCLE, READING_KEY, SPLITS
 
 KEY_COLUMNS = ("engine_id", CYCLE, "dataset", "split")
 
@@ -60,17 +61,15 @@ def readings(
 
     ``columns`` lists the value columns to carry (settings, sensors, ``batch_id``...);
     only these are shuffled.  ``received_at`` is always kept.  Lines tied on the
-    earliest ``received_at`` are identical, and the row-wise minimum breaks any tie
-    deterministically.
+    earliest ``received_at`` are copies of each other, so any of them may give the values.
     """
     carried = [c for c in columns if c not in READING_KEY and c != "received_at"]
-    first = F.min(F.struct(F.col("received_at"), *[F.col(c) for c in carried])).alias("_first")
-    aggs = [first]
+    aggs = [F.min("received_at").alias("_first"), *[F.min_by(c, "received_at").alias(f"_first_{c}") for c in carried]]
     if with_copies:
         aggs.append(F.count(F.lit(1)).alias("n_copies"))
     out = lines.where(usable(strict_split)).groupBy(*READING_KEY).agg(*aggs)
-    cols = [*READING_KEY, F.col("_first.received_at").alias("received_at")]
-    cols += [F.col(f"_first.{c}").alias(c) for c in carried]
+    cols = [*READING_KEY, F.col("_first").alias("received_at")]
+    cols += [F.col(f"_first_{c}").alias(c) for c in carried]
     if with_copies:
         cols.append("n_copies")
     return out.select(*cols)
@@ -89,7 +88,3 @@ def bronze(lines: DataFrame) -> DataFrame:
 
 def bronze_summary_columns() -> list[str]:
     return [*READING_KEY, "batch_id", "received_at", "n_copies"]
-
-
-def all_measures() -> tuple[str, ...]:
-    return MEASURES

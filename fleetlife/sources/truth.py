@@ -67,9 +67,12 @@ def parse_truth_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def batch_truth_counts(lines: DataFrame) -> DataFrame:
-    """Per truth file: non-blank lines ``n_truth`` and those that are not a number ``n_bad``."""
+    """Per truth file: non-blank lines ``n_truth`` and those that are not a number ``n_bad``.
+
+    A number too large for a label still is a number; it only leaves its engine unlabelled.
+    """
     c = classified(lines)
     return c.groupBy("batch_id").agg(
         F.count(F.when(~F.col("blank"), 1)).alias("n_truth"),
-        F.count(F.when(~F.col("blank") & ~F.col("valid"), 1)).alias("n_bad"),
+        F.count(F.when(~F.col("blank") & ~F.col("text").rlike(NUMBER), 1)).alias("n_bad"),
     )
