@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from fleetlife.llm.words import IndexedWords, bare, index_words, pieces, texts_of
 from fleetlife.session import reuse
 
-TRAINING_DOCUMENTS = 20_000
+TRAINING_DOCUMENTS = 10_000
 BUCKETS = 1 << 18
 # How often a voter is expected to find its flaw in a good document, and how many times all documents that belief weighs.
 FALSE_ALARMS = 0.001
@@ -159,9 +159,11 @@ def learn_abusive_terms(
             own = [np.unique(hashes[words.numbers[a:b]]).tobytes() for a, b in zip(words.starts, words.starts[1:])]
             yield pa.RecordBatch.from_arrays([piece.column("abusive"), pa.array(own, pa.binary())], ["abusive", "words"])
 
-    found = rows.mapInArrow(hashed, "abusive boolean, words binary").collect()
-    abusive = [np.frombuffer(row.words, np.uint64) for row in found if row.abusive]
-    others = [np.frombuffer(row.words, np.uint64) for row in found if not row.abusive]
+    found = rows.mapInArrow(hashed, "abusive boolean, words binary").toArrow()
+    held_words = [np.frombuffer(words.as_buffer(), np.uint64) for words in found["words"]]
+    marked = found["abusive"].to_pylist()
+    abusive = [words for words, mark in zip(held_words, marked) if mark]
+    others = [words for words, mark in zip(held_words, marked) if not mark]
     if not abusive:
         return []
     terms, counts = np.unique(np.concatenate(abusive), return_counts=True)
@@ -227,9 +229,11 @@ def score_quality(
     unpack = lambda values: (np.array(values)[:, None] >> np.arange(len(VOTERS)) & 1).astype(float)
     bad, _ = flaw_likelihoods(unpack([row.pattern for row in seen]), np.array([row.n for row in seen], float))
     likelihood = {row.pattern: value for row, value in zip(seen, bad)}
-    drawn = votes.where("words is not null").select("pattern", "words").orderBy("pattern", "words").collect()
-    patterns = [row.pattern for row in drawn] or [0]
-    texts = [np.frombuffer(row.words, np.int32) for row in drawn] or [np.empty(0, np.int32)]
+    drawn = votes.where("words is not null").select("pattern", "words").toArrow()
+    # Sums of floats depend on their order, which differs from run to run.
+    order = sorted(range(drawn.num_rows), key=lambda row: xxhash.xxh3_64_intdigest(drawn["words"][row].as_buffer()))
+    patterns = [drawn["pattern"][row].as_py() for row in order] or [0]
+    texts = [np.frombuffer(drawn["words"][row].as_buffer(), np.int32) for row in order] or [np.empty(0, np.int32)]
     model = spark.sparkContext.broadcast(fit_scorer(unpack(patterns), texts, np.array([likelihood[p] for p in patterns])))
     kept = [name for name in documents.columns if name != score_column]
 

@@ -196,7 +196,7 @@ def judge_quality(
     share = min(1.0, labelled_documents / max(1, marks.count()))
     drawn = marks.where(F.pmod(F.xxhash64(id_column), F.lit(1 << 20)) < int(share * (1 << 20)))
     rows = found.join(drawn, id_column).select("bad", *[column.alias(name) for name, column in ratios().items()])
-    seen = rows.orderBy(F.xxhash64(*ratios())).collect()
+    seen = sorted(rows.withColumn("order", F.xxhash64(*ratios())).collect(), key=lambda row: row.order)
     values = {name: np.array([row[name] for row in seen], float) for name in ratios()}
     rules = learn_rules(values, np.array([row.bad for row in seen], bool)) if seen else []
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
