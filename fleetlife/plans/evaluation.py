@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from fleetlife.functions.columns import asymmetric_penalty
 from fleetlife.operators import evaluation as E
 from fleetlife.operators import quantiles as Q
+from fleetlife.operators.profiling import histogram
 from fleetlife.plans.common import LABELLED_CTE, READINGS_CTE, TRUTH_CTE, labelled_layout, unit_readings, with_ctes
 from fleetlife.schema import MODEL_ORDER
+from fleetlife.session import reuse
 from fleetlife.sources import tables as T
 
 
@@ -93,6 +95,12 @@ def maintenance_due_list(spark: SparkSession, tables: str, horizon: float = 30.0
     return joined.select(current.model_name, current.dataset, current.engine_id, units.last_cycle.cast("int").alias("last_cycle"), current.predicted_rul)
 
 
+def error_histograms(spark: SparkSession, tables: str) -> DataFrame:
+    """Fifty equal-width bins of each model's signed error on validation engines."""
+    errors = _residuals(spark, tables).where(F.col("eval_split") == "val").select("model_name", "error")
+    return histogram(reuse(errors), ["model_name"], 50, "error")
+
+
 def error_box_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Box-plot statistics of signed validation error per remaining-life range and model."""
     val = _residuals(spark, tables).where(F.col("eval_split") == "val").withColumn("rul_range", E.rul_range_of())
@@ -150,6 +158,20 @@ COMPARE_SQL = with_ctes(
 SELECT model_name, count(*) AS n, avg(abs_error) AS mae, sqrt(avg(error * error)) AS rmse, {_R2} AS r2, sum({_PENALTY}) AS score
 FROM res WHERE eval_split = 'val' GROUP BY ALL""",
 )
+ERROR_HISTOGRAMS_SQL = with_ctes(
+    *_BASE,
+    """
+errors AS (SELECT model_name, error AS v FROM res WHERE eval_split = 'val'),
+bounds AS (
+  SELECT model_name, min(v) - CASE WHEN min(v) = max(v) THEN 0.5 ELSE 0 END AS lo, max(v) + CASE WHEN min(v) = max(v) THEN 0.5 ELSE 0 END AS hi
+  FROM errors GROUP BY ALL
+), placed AS (
+  SELECT model_name, least(floor((v - lo) / ((hi - lo) / 50)) + 1, 50) AS bin, count(*) AS n FROM errors JOIN bounds USING (model_name) GROUP BY ALL
+)""",
+    body="""
+SELECT model_name, CAST(g.bin AS INTEGER) AS bin, lo + (g.bin - 1) * (hi - lo) / 50 AS lower, lo + g.bin * (hi - lo) / 50 AS upper, coalesce(n, 0) AS n
+FROM (SELECT *, unnest(range(1, 51)) AS bin FROM bounds) g LEFT JOIN placed USING (model_name, bin)""",
+)
 BEST_MODEL_SQL = with_ctes(
     *_BASE,
     body=f"""

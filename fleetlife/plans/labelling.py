@@ -19,8 +19,9 @@ from fleetlife.plans.common import (
     unit_readings,
     with_ctes,
 )
-from fleetlife.schema import RUL_CAP
+from fleetlife.schema import CYCLE, RUL_CAP
 from fleetlife.sources import tables as T
+from fleetlife.sources import truth
 from fleetlife.sources.truth import batch_truth_counts, parse_truth_lines
 
 
@@ -77,28 +78,40 @@ def load_dataset(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rejected_test_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Test files whose truth does not match their engines one to one, with the reason.
+    """Files of the second delivery whose truth lines don't match their engines, with the first reason.
 
-    Their readings get no label.  Engines found in several test files are listed
-    with reason ``engine_in_several_files``.
+    Engines found in several files are listed too, once per file, with reason
+    ``several_files``.  ``n_engines`` and ``n_labels`` are counts of the file.
     """
-    files = test_truth_coverage(spark, tables).where(F.col("status") != "ok").select(
-        "batch_id", F.lit(None).cast("long").alias("engine_id"), F.col("status").alias("reason")
+    lines = T.table(spark, tables, "retest_readings").where(F.col(CYCLE) >= 1)
+    engines = lines.select("batch_id", "engine_id").distinct()
+    text = truth.stripped()
+    labels = T.table(spark, tables, "retest_truth_lines").where(text != "")
+    files = (
+        engines.groupBy("batch_id")
+        .agg(F.count(F.lit(1)).alias("n_engines"))
+        .join(labels.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_labels"), F.count_if(~text.rlike(truth.NUMBER)).alias("n_bad")), "batch_id", "full")
+        .na.fill(0, ["n_engines", "n_labels", "n_bad"])
     )
-    r = unit_readings(spark, tables, ["batch_id"], split="test")
-    multi = (
-        L.test_units(r)
-        .where(F.col("n_files") > 1)
-        .select("batch_id", "engine_id", F.lit("engine_in_several_files").alias("reason"))
+    reason = (
+        F.when(F.col("n_engines") == 0, "no_engines")
+        .when(F.col("n_labels") == 0, "missing_truth")
+        .when(F.col("n_bad") > 0, "bad_label")
+        .when(F.col("n_labels") != F.col("n_engines"), "count_mismatch")
     )
-    return files.unionByName(multi)
+    columns = ["batch_id", "engine_id", "reason", "n_engines", "n_labels"]
+    rejected = files.select("*", F.lit(None).cast("long").alias("engine_id"), reason.alias("reason")).where("reason IS NOT NULL")
+    several = engines.groupBy("engine_id").agg(F.count(F.lit(1)).alias("n_files")).where("n_files > 1")
+    repeated = engines.join(several, "engine_id").join(files, "batch_id").withColumn("reason", F.lit("several_files"))
+    return rejected.select(columns).unionByName(repeated.select(columns))
 
 
 def labelled_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Labelled readings and distinct engines per data set and split."""
-    return load_dataset(spark, tables).groupBy("dataset", "split").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.countDistinct("engine_id").alias("n_engines")
-    )
+    """Labelled readings and distinct engines per data set and split; zeros where none is labelled."""
+    engines = load_dataset(spark, tables).groupBy("dataset", "split", "engine_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = engines.groupBy("dataset", "split").agg(F.sum("n").alias("n_readings"), F.count(F.lit(1)).alias("n_engines"))
+    seen = unit_readings(spark, tables).where(F.col("split").isin("train", "test")).select("dataset", "split").distinct()
+    return seen.join(counts, ["dataset", "split"], "left").na.fill(0, ["n_readings", "n_engines"])
 
 
 def write_labelled(spark: SparkSession, tables: str, path: str) -> None:
@@ -191,6 +204,30 @@ def filter_units(spark: SparkSession, tables: str) -> DataFrame:
 
 # Cross-check SQL of the jobs above, for DuckDB over views named like the tables.
 
+REJECTED_FILES_SQL = r"""
+WITH engines AS (SELECT DISTINCT batch_id, engine_id FROM retest_readings WHERE time_cycles >= 1),
+labels AS (
+  SELECT batch_id, regexp_replace(raw_line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS text FROM retest_truth_lines
+), files AS (
+  SELECT batch_id, coalesce(n_engines, 0) AS n_engines, coalesce(n_labels, 0) AS n_labels, coalesce(n_bad, 0) AS n_bad
+  FROM (SELECT batch_id, count(*) AS n_engines FROM engines GROUP BY ALL)
+  FULL JOIN (SELECT batch_id, count(*) AS n_labels, count(*) FILTER (WHERE NOT regexp_full_match(text, '\+?[0-9]+')) AS n_bad
+             FROM labels WHERE text <> '' GROUP BY ALL) USING (batch_id)
+)
+SELECT batch_id, NULL AS engine_id, CASE WHEN n_engines = 0 THEN 'no_engines' WHEN n_labels = 0 THEN 'missing_truth'
+       WHEN n_bad > 0 THEN 'bad_label' ELSE 'count_mismatch' END AS reason, n_engines, n_labels
+FROM files WHERE n_engines = 0 OR n_labels = 0 OR n_bad > 0 OR n_labels <> n_engines
+UNION ALL
+SELECT batch_id, engine_id, 'several_files', n_engines, n_labels FROM engines JOIN files USING (batch_id)
+WHERE engine_id IN (SELECT engine_id FROM engines GROUP BY engine_id HAVING count(*) > 1)"""
+
+LABELLED_COUNTS_SQL = with_ctes(
+    READINGS_CTE, TRUTH_CTE, LABELLED_CTE,
+    body="""
+SELECT dataset, split, count(l.rul) AS n_readings, count(DISTINCT l.engine_id) AS n_engines
+FROM (SELECT DISTINCT dataset, split FROM readings WHERE split IN ('train', 'test')) LEFT JOIN labelled l USING (dataset, split) GROUP BY ALL""",
+)
+
 TRUTH_VALUES_SQL = with_ctes(
     READINGS_CTE, TRUTH_CTE, body="SELECT batch_id, line_no, truth_rul FROM truth_values"
 )

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("engine_readings", "rul_file_lines", "model_predictions", "dataset_catalog", "channel_catalog")
+TABLES = ("engine_readings", "rul_file_lines", "model_predictions", "dataset_catalog", "channel_catalog", "retest_readings", "retest_truth_lines")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -16,5 +16,4 @@ def test_labelled_layer_drops_empty_columns(spark, data_dir):
     cols = spark.read.parquet(some).columns
     assert "rul" in cols and "sensor_26" not in cols
     counts = labelling.labelled_counts(spark, tables).collect()
-    assert sum(r.n_rows for r in counts) == labelling.load_dataset(spark, tables).count()
-    assert labelling.rejected_test_files(spark, tables).count() >= 0
+    assert sum(r.n_readings for r in counts) == labelling.load_dataset(spark, tables).count()
