@@ -20,13 +20,14 @@ from fleetlife.schema import RUL_CAP, RUL_RANGES
 PREDICTION_KEY = ("model_name", "dataset", "engine_id", "time_cycles")
 
 
-def merge_scores(store: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of score rows into a store of score rows.
+def new_scores(store: DataFrame, batch: DataFrame) -> DataFrame:
+    """Rows of ``batch`` whose ``prediction_id`` the store doesn't hold yet, each id once.
 
-    Rows are unique by ``prediction_id``, so merging in any order, in any split
-    into batches, or merging a batch twice yields the same store.
+    Appending them to the store merges the batch: in any order, in pieces or repeated,
+    batches leave the same store.
     """
-    return store.unionByName(batch).dropDuplicates(["prediction_id"])
+    known = store.select(F.col("prediction_id").alias("_known"))
+    return batch.dropDuplicates(["prediction_id"]).join(known, F.col("prediction_id").eqNullSafe(F.col("_known")), "left_anti")
 
 
 def current_predictions(scores: DataFrame) -> DataFrame:

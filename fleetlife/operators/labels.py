@@ -15,7 +15,7 @@ from fleetlife.functions.columns import clip_upper
 from fleetlife.operators import series as S
 from fleetlife.operators.series import SeriesSpec
 from fleetlife.schema import RUL_CAP
-from fleetlife.sources.truth import batch_truth_counts, parse_truth_lines
+from fleetlife.sources.truth import NUMBER, batch_truth_counts, classified, parse_truth_lines
 
 
 def test_units(readings: DataFrame) -> DataFrame:
@@ -53,6 +53,33 @@ def test_truth(readings: DataFrame, truth_lines: DataFrame) -> DataFrame:
     return matched.select("dataset", "split", "engine_id", "truth_rul")
 
 
+def delivered_ends(lines: DataFrame, truth_lines: DataFrame) -> DataFrame:
+    """Last cycle of life per engine of one delivery: ``dataset, engine_id, end_cycle``.
+
+    ``lines`` are the delivery's test readings.  The i-th non-blank truth line of a file
+    belongs to its i-th smallest engine id.  Files whose lines and engines differ in
+    number, or with a line that is no number, give nothing; neither does an engine found
+    in several files.
+    """
+    engines = lines.groupBy("batch_id", "dataset", "engine_id").agg(F.max("time_cycles").alias("last_cycle"))
+    in_file = Window.partitionBy("batch_id")
+    ranked = engines.select(
+        "*",
+        F.dense_rank().over(in_file.orderBy("engine_id")).alias("rank"),
+        F.count(F.lit(1)).over(Window.partitionBy("engine_id")).alias("n_files"),
+    ).withColumn("n_engines", F.max("rank").over(in_file))
+    labels = classified(truth_lines.select("batch_id", "line_no", "raw_line").distinct()).where(~F.col("blank"))
+    numbered = labels.select(
+        "batch_id",
+        "value",
+        F.row_number().over(in_file.orderBy("line_no")).alias("rank"),
+        F.count(F.lit(1)).over(in_file).alias("n_engines"),
+        F.count_if(~F.col("text").rlike(NUMBER)).over(in_file).alias("n_bad"),
+    )
+    matched = ranked.join(numbered, ["batch_id", "rank", "n_engines"]).where("n_files = 1 AND n_bad = 0 AND value IS NOT NULL")
+    return matched.select("dataset", "engine_id", (F.col("last_cycle").cast("long") + F.col("value")).alias("end_cycle"))
+
+
 def rul_expr() -> Column:
     life_left = F.col(S.LAST_CYCLE) - F.col("time_cycles")
     return (

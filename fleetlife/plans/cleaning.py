@@ -10,6 +10,9 @@ from fleetlife.operators import labels as L
 from fleetlife.operators.profiling import pair_correlations
 from fleetlife.plans.common import READINGS_CTE, unit_readings, with_ctes
 from fleetlife.schema import ALL_SENSORS, SENSORS, SETTINGS
+from fleetlife.session import run_folder
+from fleetlife.sources import tables as T
+from fleetlife.sources.readings import usable
 
 CHECKED = (*SETTINGS, *ALL_SENSORS)
 
@@ -50,18 +53,30 @@ def clean_sensors(spark: SparkSession, tables: str) -> DataFrame:
     return report.select("dataset", "column_name", "reason")
 
 
-def write_silver(spark: SparkSession, tables: str, path: str) -> None:
-    """Write the silver layer: labelled train readings minus the dropped sensors, per data set.
+def write_silver(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+    """Write the silver layer: labelled train readings minus the sensors that cleaning drops.
 
-    Data sets keep different columns, so each is written to ``{path}/dataset={name}``.
+    Each data set gets its own table, ``{path}/{number}``, without its dropped sensors;
+    ``{path}/dropped`` lists them with the reason.  ``path`` must not hold a layer yet;
+    by default it is a new folder below the checkpoint folder.  Returns all tables in one
+    layout, in which a sensor is null for the data sets that drop it.
     """
-    report = clean_sensors(spark, tables).groupBy("dataset").agg(F.collect_list("column_name").alias("dropped"))
-    drops = {row["dataset"]: set(row["dropped"]) for row in report.collect()}
-    r = unit_readings(spark, tables, [*SETTINGS, *ALL_SENSORS], split="train")
-    labelled = L.labelled_layout(r, None).select(*r.columns, "rul")
-    for ds in [row["dataset"] for row in r.select("dataset").distinct().collect()]:
-        keep = [c for c in labelled.columns if c not in drops.get(ds, set())]
-        labelled.where(F.col("dataset") == ds).select(*keep).write.mode("overwrite").parquet(f"{path}/dataset={ds}")
+    path = path or run_folder(spark, "silver")
+    clean_sensors(spark, tables).write.parquet(f"{path}/dropped")
+    dropped = {(row["dataset"], row["column_name"]) for row in spark.read.parquet(f"{path}/dropped").collect()}
+    columns = ["dataset", "engine_id", "time_cycles", *SETTINGS, *ALL_SENSORS, "rul"]
+    labelled = L.labelled_layout(_train(spark, tables, CHECKED), None).select(*columns)
+    names = sorted(row["dataset"] for row in T.engine_readings(spark, tables).where(usable() & (F.col("split") == "train")).select("dataset").distinct().collect())
+    # All readings are written once, by data set, so that each table reads only its own part.
+    staged = run_folder(spark, "silver_rows")
+    number = F.array_position(F.array(*[F.lit(name) for name in names]), F.col("dataset")).cast("int")
+    labelled.withColumn("part", number).write.partitionBy("part").parquet(staged)
+    layer = labelled.limit(0)
+    for part, name in enumerate(names, start=1):
+        kept = [c for c in columns if (name, c) not in dropped]
+        spark.read.parquet(staged).where(F.col("part") == part).select(*kept).write.parquet(f"{path}/{part}")
+        layer = layer.unionByName(spark.read.parquet(f"{path}/{part}"), allowMissingColumns=True)
+    return layer.select(*columns)
 
 
 def correlation_matrix(spark: SparkSession, tables: str) -> DataFrame:
@@ -149,3 +164,18 @@ CORRELATION_MATRIX_SQL = with_ctes(
     PAIRS_CTE,
     body=f"SELECT dataset, col_a, col_b, n_pairs, r FROM pairs WHERE col_a IN ({', '.join(repr(s) for s in SENSORS)}) AND col_b IN ({', '.join(repr(s) for s in SENSORS)})",
 )
+
+SILVER_SQL = with_ctes(
+    READINGS_CTE,
+    STATS_CTE,
+    PAIRS_CTE,
+    _CORRELATED_BODY,
+    """
+dropped AS (SELECT dataset, column_name FROM staged WHERE stage IS NOT NULL UNION SELECT dataset, column_name FROM correlated),
+lists AS (SELECT dataset, list(column_name) AS names FROM dropped GROUP BY dataset)""",
+    body=f"""
+SELECT r.dataset, engine_id, time_cycles, {", ".join(SETTINGS)},
+       {", ".join(f"CASE WHEN NOT coalesce(list_contains(names, '{c}'), false) THEN {c} END AS {c}" for c in ALL_SENSORS)},
+       CAST(max(time_cycles) OVER (PARTITION BY r.dataset, engine_id) - time_cycles AS INTEGER) AS rul
+FROM readings r LEFT JOIN lists l ON l.dataset = r.dataset WHERE split = 'train'""",
+)

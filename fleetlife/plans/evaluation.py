@@ -20,6 +20,17 @@ def upsert_predictions(spark: SparkSession, tables: str) -> DataFrame:
     return E.current_predictions(T.model_predictions(spark, tables))
 
 
+def merge_scores(store: str, batch: DataFrame) -> DataFrame:
+    """Add a batch of scores to the score table at path ``store`` and return the table.
+
+    Scores that the table already holds (by ``prediction_id``) change nothing, so a batch
+    can be merged again after a failure.  Only new rows are written.
+    """
+    spark = batch.sparkSession
+    E.new_scores(spark.read.parquet(store), batch).write.mode("append").parquet(store)
+    return spark.read.parquet(store)
+
+
 def _actuals(spark: SparkSession, tables: str) -> DataFrame:
     pf = labelled_layout(spark, tables).where(F.col("rul").isNotNull())
     return E.actual_labels(pf)

@@ -106,6 +106,25 @@ def rejected_test_files(spark: SparkSession, tables: str) -> DataFrame:
     return rejected.select(columns).unionByName(repeated.select(columns))
 
 
+def relabel_test_engines(spark: SparkSession, tables: str) -> DataFrame:
+    """Remaining life of all test readings after a second delivery of readings and truth files.
+
+    An engine's end of life comes from the second delivery where that gives one, else from
+    the first (``source``).  The result follows from the two deliveries alone, so labelling
+    again changes nothing.  Files that give no labels are in ``rejected_test_files``.
+    """
+    first = T.engine_readings(spark, tables).where((F.col("split") == "test") & (F.col(CYCLE) >= 1))
+    second = T.table(spark, tables, "retest_readings").where(F.col(CYCLE) >= 1)
+    ends = L.delivered_ends(first, T.rul_file_lines(spark, tables)).withColumnRenamed("end_cycle", "first_end")
+    ends = ends.join(L.delivered_ends(second, T.table(spark, tables, "retest_truth_lines")), ["dataset", "engine_id"], "full")
+    source = F.when(F.col("end_cycle").isNotNull(), "second").otherwise("first")
+    ends = ends.select("dataset", F.lit("test").alias("split"), "engine_id", F.coalesce("end_cycle", "first_end").alias("end_cycle"), source.alias("source"))
+    keys = ["dataset", "engine_id", CYCLE]
+    cycles = first.select(*keys).unionByName(second.select(*keys)).distinct().withColumn("split", F.lit("test"))
+    rows = S.layout(cycles, SPEC, unit_info=ends, positions=False).where(F.col("end_cycle").isNotNull())
+    return rows.select(*keys, F.expr(f"try_cast(end_cycle - {CYCLE} AS INT)").alias("rul"), "source")
+
+
 def labelled_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Labelled readings and distinct engines per data set and split; zeros where none is labelled."""
     engines = load_dataset(spark, tables).groupBy("dataset", "split", "engine_id").agg(F.count(F.lit(1)).alias("n"))
@@ -221,6 +240,30 @@ UNION ALL
 SELECT batch_id, engine_id, 'several_files', n_engines, n_labels FROM engines JOIN files USING (batch_id)
 WHERE engine_id IN (SELECT engine_id FROM engines GROUP BY engine_id HAVING count(*) > 1)"""
 
+RELABELLED_SQL = r"""
+WITH lines AS (
+  SELECT 1 AS delivery, dataset, engine_id, time_cycles, batch_id FROM engine_readings WHERE split = 'test' AND time_cycles >= 1
+  UNION ALL SELECT 2, dataset, engine_id, time_cycles, batch_id FROM retest_readings WHERE time_cycles >= 1
+), engines AS (
+  SELECT delivery, dataset, engine_id, min(batch_id) AS batch_id, count(DISTINCT batch_id) AS n_files, max(time_cycles) AS last_cycle
+  FROM lines GROUP BY ALL
+), members AS (SELECT DISTINCT delivery, batch_id, engine_id FROM lines),
+places AS (SELECT *, row_number() OVER (PARTITION BY delivery, batch_id ORDER BY engine_id) AS i, count(*) OVER (PARTITION BY delivery, batch_id) AS n FROM members),
+texts AS (
+  SELECT delivery, batch_id, line_no, regexp_replace(raw_line, '^\s+|\s+$', '', 'g') AS t
+  FROM (SELECT 1 AS delivery, * FROM rul_file_lines UNION ALL SELECT 2, * FROM retest_truth_lines)
+), labels AS (
+  SELECT *, row_number() OVER (PARTITION BY delivery, batch_id ORDER BY line_no) AS i, count(*) OVER (PARTITION BY delivery, batch_id) AS n,
+         bool_and(regexp_full_match(t, '\+?[0-9]+')) OVER (PARTITION BY delivery, batch_id) AS good
+  FROM texts WHERE t <> ''
+), ends AS (
+  SELECT delivery, dataset, engine_id, last_cycle + TRY_CAST(ltrim(t, '+') AS INTEGER) AS end_cycle
+  FROM engines JOIN places USING (delivery, batch_id, engine_id) JOIN labels USING (delivery, batch_id, i, n) WHERE good AND n_files = 1
+), chosen AS (SELECT dataset, engine_id, arg_max(end_cycle, delivery) AS end_cycle, max(delivery) AS delivery FROM ends GROUP BY ALL)
+SELECT DISTINCT dataset, engine_id, l.time_cycles, CAST(end_cycle - l.time_cycles AS INTEGER) AS rul,
+       CASE c.delivery WHEN 1 THEN 'first' ELSE 'second' END AS source
+FROM lines l JOIN chosen c USING (dataset, engine_id)"""
+
 LABELLED_COUNTS_SQL = with_ctes(
     READINGS_CTE, TRUTH_CTE, LABELLED_CTE,
     body="""

@@ -152,7 +152,8 @@ def test_latest_score_wins_even_when_null(spark):
     )
     cur = {r.time_cycles: (r.predicted_rul, r.n_scores) for r in E.current_predictions(scores).collect()}
     assert cur == {3: (None, 2), 4: (2.0, 2)}
-    twice = E.merge_scores(scores, scores.limit(2))
+    twice = scores.unionByName(E.new_scores(scores, scores.limit(2)))
+    assert twice.count() == scores.count()
     assert {r.time_cycles: (r.predicted_rul, r.n_scores) for r in E.current_predictions(twice).collect()} == cur
 
 
