@@ -4,7 +4,9 @@ Words are brought to a template: numbers, units of measure and names become type
 slots, everything else stays as it is.  Windows of five template words of the
 benchmark are hashed and looked up for every window of every document.  Where windows
 match, the values in the slots are compared: a question asked again with other values
-replaces each value by the same new one throughout, unrelated text doesn't.
+replaces each value by the same new one throughout, unrelated text doesn't.  Windows
+of the plain words, in lower case, are looked up as well: whether a capital makes a name
+depends on what stands before it, and copies may be all in capitals.
 """
 
 from __future__ import annotations
@@ -80,33 +82,38 @@ class Templates:
         real = np.array([bool(word) for word in self.bare], bool)[numbers]
         owner = np.repeat(np.arange(len(texts)), np.diff(words.starts))
         self.words, self.kind, self.owner = numbers[real], kind[real], owner[real]
-        self.hashes = np.where(self.kind == 0, hashes[self.words], self.kind.astype(np.uint64))
+        self.plain = hashes[self.words]
+        self.hashes = np.where(self.kind == 0, self.plain, self.kind.astype(np.uint64))
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Start and hash of each window that lies in one text and has more words than slots."""
-        last = len(self.words) - size + 1
+        starts, hashes = self._windows(self.hashes, size)
+        slots = np.concatenate([[0], np.cumsum(self.kind > 0)])
+        wordy = 2 * (slots[starts + size] - slots[starts]) < size
+        return starts[wordy], hashes[wordy]
+
+    def plain_windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Start and hash of each window that lies in one text, with all words as they are."""
+        return self._windows(self.plain, size)
+
+    def _windows(self, words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        last = len(words) - size + 1
         if last <= 0:
             return np.empty(0, np.int64), np.empty(0, np.uint64)
         hashes = np.zeros(last, np.uint64)
-        slots = np.zeros(last, np.int8)
         for i in range(size):
-            hashes = hashes * np.uint64(_FACTOR) + self.hashes[i : i + last]
-            slots += self.kind[i : i + last] > 0
-        starts = np.flatnonzero((self.owner[:last] == self.owner[size - 1 :]) & (2 * slots < size))
+            hashes *= np.uint64(_FACTOR)
+            hashes += words[i : i + last]
+        starts = np.flatnonzero(self.owner[:last] == self.owner[size - 1 :])
         return starts, hashes[starts]
 
 
-class Questions:
-    """Benchmark texts with their template windows in one sorted array."""
+class Lookup:
+    """Windows in an array sorted by hash."""
 
-    def __init__(self, items: list[tuple[int, bytes]], window: int):
-        self.window = window
-        self.ids = [item for item, _ in items]
-        self.templates = Templates([text for _, text in items])
-        starts, hashes = self.templates.windows(window)
+    def __init__(self, starts: np.ndarray, hashes: np.ndarray):
         order = np.argsort(hashes, kind="stable")
         self.starts, self.hashes = starts[order], hashes[order]
-        self.sizes = np.bincount(self.templates.owner[starts], minlength=len(items))
         self._seen = np.zeros(1 << 20, bool)
         self._seen[self._low(hashes)] = True
 
@@ -114,26 +121,56 @@ class Questions:
     def _low(hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint64(44)).astype(np.int64)
 
-    def found_in(self, texts: list[bytes], similarity: float) -> list[tuple[int, int, float]]:
-        """(text, question, share of its windows found) of every question found in a text."""
-        templates = Templates(texts)
-        starts, hashes = templates.windows(self.window)
+    def matches(self, starts: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts of every pair of a given window and an own one with the same hash."""
         maybe = self._seen[self._low(hashes)]
         starts, hashes = starts[maybe], hashes[maybe]
         low, high = np.searchsorted(self.hashes, hashes, "left"), np.searchsorted(self.hashes, hashes, "right")
+        counts = high - low
+        own = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
+        return np.repeat(starts, counts), self.starts[own]
+
+
+class Questions:
+    """Benchmark texts with their windows, as templates and as plain words."""
+
+    def __init__(self, items: list[tuple[int, bytes]], window: int):
+        self.window = window
+        self.ids = [item for item, _ in items]
+        self.templates = Templates([text for _, text in items])
+        starts, hashes = self.templates.windows(window)
+        self.as_templates = Lookup(starts, hashes)
+        self.sizes = np.bincount(self.templates.owner[starts], minlength=len(items))
+        plain, hashes = self.templates.plain_windows(window)
+        counted = np.isin(plain, starts, assume_unique=True)
+        self.as_plain = Lookup(plain[counted], hashes[counted])
+
+    def found_in(self, texts: list[bytes], similarity: float) -> list[tuple[int, int, float]]:
+        """(text, question, share of its windows found) of every question found in a text."""
+        templates = Templates(texts)
         shifts: dict[tuple[int, int], dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
-        for i in np.flatnonzero(high > low).tolist():
-            for own in self.starts[low[i] : high[i]].tolist():
-                pair = int(templates.owner[starts[i]]), int(self.templates.owner[own])
-                shifts[pair][int(starts[i]) - own].append(own)
+        there, own = self.as_templates.matches(*templates.windows(self.window))
+        for text, question, shift, start in self._pairs(templates, there, own):
+            shifts[text, question][shift].append(start)
+        held: dict[tuple[int, int], set[int]] = defaultdict(set)
+        there, own = self.as_plain.matches(*templates.plain_windows(self.window))
+        for text, question, _, start in self._pairs(templates, there, own):
+            held[text, question].add(start)
         found = []
-        for (text, question), by_shift in shifts.items():
-            windows = {own for shift, owns in by_shift.items() for own in self._consistent(templates, shift, owns)}
+        for text, question in shifts.keys() | held.keys():
+            windows = held[text, question]
+            if len(windows) < self.sizes[question]:
+                for shift, owns in shifts[text, question].items():
+                    windows.update(self._consistent(templates, shift, owns))
             share = len(windows) / int(self.sizes[question])
             if share >= similarity:
                 found.append((text, question, share))
         return found
 
+    def _pairs(self, templates: Templates, there: np.ndarray, own: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Text, question, shift and start in the question of each pair of matching windows."""
+        return zip(templates.owner[there].tolist(), self.templates.owner[own].tolist(), (there - own).tolist(), own.tolist())
+
     def _consistent(self, templates: Templates, shift: int, owns: list[int]) -> Iterator[int]:
         """The matching windows at one shift whose slot values are replaced one to one."""
         there: dict[bytes, bytes] = {}
@@ -170,7 +207,7 @@ def benchmark_leaks(
     """Pairs of a document and a benchmark item it holds: both ids and ``share``.
 
     An item counts as held if at least ``similarity`` of its template windows stand in
-    the document with consistent slot values.  The benchmark is given to every task in
+    the document, word for word or with consistent slot values.  The benchmark is given to every task in
     blocks of bounded size; documents are never shuffled.
 
     Null and empty texts hold nothing; items with fewer than ``window`` words say too

@@ -187,6 +187,19 @@ def test_leaks_are_found_also_with_other_values(spark, texts):
     assert kept.columns == documents.columns and sorted(row.doc_id for row in kept.collect()) == [3, 5, 6, 7, 8, 9]
 
 
+def test_copies_are_found_whatever_their_capitals():
+    questions = decontaminate.Questions([(1, b"What is the capital of France?"), (2, b"Which river did Otto Lilienthal cross on foot near Stendal?")], 5)
+    copies = [
+        b"Question 3\nWhat is the capital of France?",
+        b"1) What is the capital of Spain?",
+        b"which river did otto lilienthal cross on foot near stendal?",
+        b"SO, WHICH RIVER DID OTTO LILIENTHAL CROSS ON FOOT NEAR STENDAL?",
+        b"The capital of France is what it is.",
+    ]
+    found = questions.found_in(copies, 0.8)
+    assert sorted((text, questions.ids[item]) for text, item, _ in found) == [(0, 1), (1, 1), (2, 2), (3, 2)]
+
+
 # SimHash ----------------------------------------------------------------------
 
 
