@@ -6,7 +6,8 @@ benchmark are hashed and looked up for every window of every document.  Where wi
 match, the values in the slots are compared: a question asked again with other values
 replaces each value by the same new one throughout, unrelated text doesn't.  Windows
 of the plain words, in lower case, are looked up as well: whether a capital makes a name
-depends on what stands before it, and copies may be all in capitals.
+depends on what stands before it, and copies may be all in capitals.  A question too
+short or too full of values for such windows is looked up as a whole, values included.
 """
 
 from __future__ import annotations
@@ -82,6 +83,7 @@ class Templates:
         real = np.array([bool(word) for word in self.bare], bool)[numbers]
         owner = np.repeat(np.arange(len(texts)), np.diff(words.starts))
         self.words, self.kind, self.owner = numbers[real], kind[real], owner[real]
+        self._all, self._places, self._distinct = numbers, np.flatnonzero(real), words.distinct
         self.plain = hashes[self.words]
         self.hashes = np.where(self.kind == 0, self.plain, self.kind.astype(np.uint64))
 
@@ -96,6 +98,15 @@ class Templates:
         """Start and hash of each window that lies in one text, with all words as they are."""
         return self._windows(self.plain, size)
 
+    def wording(self, start: int, size: int) -> list[bytes]:
+        """The words of a window in lower case, with the signs between them and before numbers; empty if it leaves its text."""
+        end = start + size - 1
+        if end >= len(self.words) or self.owner[start] != self.owner[end]:
+            return []
+        numbers = self._all[self._places[start] : self._places[end] + 1].tolist()
+        minus = lambda i: b"-" if self._distinct[i][:1] == b"-" and self.bare[i][:1].isdigit() else b""
+        return [minus(i) + self.bare[i] or self._distinct[i] for i in numbers]
+
     def _windows(self, words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         last = len(words) - size + 1
         if last <= 0:
@@ -144,6 +155,16 @@ class Questions:
         plain, hashes = self.templates.plain_windows(window)
         counted = np.isin(plain, starts, assume_unique=True)
         self.as_plain = Lookup(plain[counted], hashes[counted])
+        # Questions without a template window, by the size of the window that starts them.
+        self.lengths = np.bincount(self.templates.owner, minlength=len(items))
+        firsts = np.cumsum(self.lengths) - self.lengths
+        self.whole: dict[int, Lookup] = {}
+        for size in range(1, window + 1):
+            own = firsts[(self.sizes == 0) & (np.minimum(self.lengths, window) == size)]
+            if len(own):
+                starts, hashes = self.templates.plain_windows(size)
+                begins = np.isin(starts, own, assume_unique=True)
+                self.whole[size] = Lookup(starts[begins], hashes[begins])
 
     def found_in(self, texts: list[bytes], similarity: float) -> list[tuple[int, int, float]]:
         """(text, question, share of its windows found) of every question found in a text."""
@@ -165,6 +186,17 @@ class Questions:
             share = len(windows) / int(self.sizes[question])
             if share >= similarity:
                 found.append((text, question, share))
+        return found + [(text, question, 1.0) for text, question in self._whole_in(templates)]
+
+    def _whole_in(self, templates: Templates) -> set[tuple[int, int]]:
+        """Text and question of every question without a template window that stands in a text word for word."""
+        found: set[tuple[int, int]] = set()
+        for size, lookup in self.whole.items():
+            there, own = lookup.matches(*templates.plain_windows(size))
+            for text, question, shift, start in self._pairs(templates, there, own):
+                length = int(self.lengths[question])
+                if (text, question) not in found and templates.wording(start + shift, length) == self.templates.wording(start, length):
+                    found.add((text, question))
         return found
 
     def _pairs(self, templates: Templates, there: np.ndarray, own: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
@@ -210,8 +242,11 @@ def benchmark_leaks(
     the document, word for word or with consistent slot values.  The benchmark is given to every task in
     blocks of bounded size; documents are never shuffled.
 
-    Null and empty texts hold nothing; items with fewer than ``window`` words say too
-    little and are never reported.  Repeated rows give repeated results.  Other columns
+    An item without such a window, because it has fewer than ``window`` words or hardly
+    any besides numbers, units and names, counts only if all of it stands in the document
+    with its own values.
+
+    Null and empty texts hold nothing and are never held.  Repeated rows give repeated results.  Other columns
     are not read.  If either table is empty, so is the result.
     """
     spark = documents.sparkSession

@@ -182,9 +182,9 @@ def test_leaks_are_found_also_with_other_values(spark, texts):
     ]
     documents = texts(rows)
     found = decontaminate.benchmark_leaks(documents, items).collect()
-    assert {(row.doc_id, row.item_id) for row in found} == {(1, 1), (2, 1), (4, 2)}
+    assert {(row.doc_id, row.item_id) for row in found} == {(1, 1), (2, 1), (4, 2), (6, 4)}
     kept = decontaminate.drop_leaking(documents, items)
-    assert kept.columns == documents.columns and sorted(row.doc_id for row in kept.collect()) == [3, 5, 6, 7, 8, 9]
+    assert kept.columns == documents.columns and sorted(row.doc_id for row in kept.collect()) == [3, 5, 7, 8, 9]
 
 
 def test_copies_are_found_whatever_their_capitals():
@@ -200,6 +200,21 @@ def test_copies_are_found_whatever_their_capitals():
     assert sorted((text, questions.ids[item]) for text, item, _ in found) == [(0, 1), (1, 1), (2, 2), (3, 2)]
 
 
+def test_items_without_template_windows_are_found_as_a_whole():
+    items = [b"What is 12 + 7 * 3?", b"Define entropy.", b"Add 1 2 3 4 5 6 7 8 9", b"", b"?"]
+    questions = decontaminate.Questions(list(enumerate(items)), 5)
+    copies = [
+        b"Exercise 4\nWhat is 12 + 7 * 3 ? Define enthalpy.",
+        b"What is 12 - 7 * 3? What is 12 + 7 * 4? What is 12 + -7 * 3?",
+        b"Now define ENTROPY!",
+        b"add 1 2 3 4 5 6 7 8 9 10",
+        b"Add 1 2 3 4 5 6 7 8",
+        b"9 ?",
+        b"",
+    ]
+    assert sorted(questions.found_in(copies, 0.8)) == [(0, 0, 1.0), (2, 1, 1.0), (3, 2, 1.0)]
+
+
 # SimHash ----------------------------------------------------------------------
 
 
