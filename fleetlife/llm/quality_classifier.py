@@ -26,6 +26,8 @@ BUCKETS = 1 << 18
 # How often a voter is expected to find its flaw in a good document, and how many times all documents that belief weighs.
 FALSE_ALARMS = 0.001
 BELIEF = 20
+# Words in a stretch of text; long texts use fewer new words the longer they get, so variety is measured a stretch at a time.
+STRETCH = 2000
 # Insults that mark a text as abusive.
 INSULTS = b"clown disgusting idiot loser moron pathetic scum stupid trash worthless".split()
 
@@ -63,14 +65,16 @@ def votes_of(words: IndexedWords, flags: np.ndarray) -> np.ndarray:
     numbers = words.numbers
     again = np.zeros(len(numbers), bool)
     again[1:] = (numbers[1:] == numbers[:-1]) & (owner[1:] == owner[:-1])
-    kinds = np.array([len(np.unique(numbers[a:b])) for a, b in zip(words.starts, words.starts[1:])])
+    kinds = np.array(
+        [sum(len(np.unique(numbers[at : min(at + STRETCH, b)])) for at in range(a, b, STRETCH)) for a, b in zip(words.starts, words.starts[1:])]
+    )
     return np.column_stack(
         [
             share(flags[numbers, 0]) > 0.2,
             (share(flags[numbers, 1]) > 0.5) & (sizes >= 5),
             share(flags[numbers, 2]) > 0.2,
             (share(again) > 0.2) & (sizes >= 5),
-            (kinds < 0.15 * sizes) & (sizes >= 50) & (sizes < 2000),
+            (kinds < 0.15 * sizes) & (sizes >= 50),
             share(flags[numbers, 3]) > 0.1,
             count(flags[numbers, 4]) > 0,
         ]

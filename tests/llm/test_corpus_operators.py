@@ -27,6 +27,7 @@ from fleetlife.llm import (
     quality_rules,
     simhash,
 )
+from fleetlife.llm.words import index_words
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 LONG = "z" * 150_000
@@ -312,6 +313,15 @@ def test_classifier_rejects_flawed_and_abusive_texts(spark, texts):
     assert kept == {*range(1, 151), 202, 203}
 
 
+def test_repeated_phrases_are_a_flaw_at_any_length():
+    junk = [(sentence(1, 5) + " ").encode() * times for times in (10, 300, 399, 400, 500, 5000)]
+    prose = " ".join(f"{word}{at % 700}" for at, word in enumerate(sentence(2, 9000).split())).encode()
+    words = index_words([*junk, prose])
+    flags, _ = quality_classifier._word_facts(words.distinct, set())
+    votes = quality_classifier.votes_of(words, flags)[:, quality_classifier.VOTERS.index("few_kinds")]
+    assert votes.tolist() == [1] * len(junk) + [0]
+
+
 # Fixity -----------------------------------------------------------------------
 
 
