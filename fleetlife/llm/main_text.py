@@ -2,15 +2,18 @@
 
 Markup is turned into lines, one per block of the page.  Text lengths are summed over
 a sliding window of lines; where the sum surges the article begins, where it dives to
-nothing it ends, and all text between is kept.  Menus, adverts, forms and the like
-count as lines without text, so they part an article from what surrounds it.
+nothing it ends, and all text between is kept.  Menus, adverts, forms and the like count as lines without text, so
+they part an article from what surrounds it.  Text that the page itself marks as an
+article is the result.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +23,8 @@ from fleetlife.llm.words import pieces, texts_of
 
 WINDOW_LINES = 3
 SURGE_CHARS = 80
+# So many nested elements may turn out to hold the page's text despite their names; beyond, names are ignored.
+SPARED = 8
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -36,6 +41,10 @@ _EMPTY = set("area base br col embed hr img input link meta param source track w
 _ARTICLE = {"article", "main"}
 # Elements that never belong to an article.
 _AROUND = set("nav footer aside form button dialog menu head".split())
+# Of these, and of headers and comments, an article has none in its midst.
+_ENDS = set("nav footer header menu head".split())
+# Elements that hold blocks.
+_BOXES = set("body div section article main center table tbody tr td ul ol dl blockquote figure fieldset".split())
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
 _COMMENT_NAMES = set("comment comments reply replies respond discussion disqus".split())
 # Words in class names, ids and roles of what surrounds an article.
@@ -46,32 +55,59 @@ _AROUND_NAMES = _COMMENT_NAMES | set(
 )
 
 
-def _surrounds(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element holds something other than the article."""
-    if tag in _AROUND or (tag == "header" and not in_article):
-        return True
-    if tag in ("html", "body") or "=" not in attributes:
-        return False
-    names = {name for value in _NAMES.findall(attributes) for name in re.split(r"[^a-z]+", value.lower())}
-    if tag in _ARTICLE:
-        return bool(names & _COMMENT_NAMES)
-    return bool(names & _AROUND_NAMES) or (not in_article and "header" in names)
+# Words that make a class name tell about an element's layout, not its content, as in "has-sidebar".
+_LAYOUT_NAMES = set("has no not with without enabled disabled".split())
 
 
-def page_lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
-    """Lines of a page as (text, characters outside links, inside the article element), and whether it has one."""
-    lines: list[tuple[str, int, bool]] = []
+class Line(NamedTuple):
+    """One block of a page; a gap, left by a skipped element, has no text."""
+
+    text: str
+    size: int  # characters outside links
+    article: bool
+    box: int  # the innermost element around it that holds blocks
+    ends: bool = False  # a gap that no article spans
+
+
+class Box:
+    """An element that holds the lines from ``begin`` to before ``end``."""
+
+    def __init__(self, tag: str, parent: int, begin: int):
+        self.tag, self.parent, self.begin, self.end = tag, parent, begin, -1
+
+
+def _names(attributes: str) -> set[str]:
+    """Words of an element's class names, ids and roles, without names that tell about its layout."""
+    if "=" not in attributes:
+        return set()
+    names = [set(re.split(r"[^a-z]+", name)) for value in _NAMES.findall(attributes) for name in value.lower().strip("\"'").split()]
+    return set().union(*(words for words in names if not words & _LAYOUT_NAMES))
+
+
+def _parse(page: str, spared: set[int], by_name: bool) -> tuple[list[Line], list[Box], int]:
+    """Lines and boxes of a page, and where an element starts that was skipped for its name but holds most of the text (or -1)."""
+    lines: list[Line] = []
+    boxes, box, opened = [Box("", -1, 0)], 0, Counter()
     parts: list[str] = []
     linked = article = link = 0
-    skipped, depth, marked = "", 0, False
+    skipped, depth = "", 0
+    # Start and unlinked characters of the elements skipped for their names, and whether an article holds them.
+    named: list[tuple[int, int, bool]] = []
+    start, lost = -1, 0
 
     def end_line() -> None:
         nonlocal parts, linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((text, max(0, len(text) - linked), article > 0))
+            lines.append(Line(text, max(0, len(text) - linked), article > 0, box))
         parts, linked = [], 0
 
+    def open_box(tag: str) -> None:
+        nonlocal box
+        boxes.append(Box(tag, box, len(lines)))
+        box = len(boxes) - 1
+        opened[tag] += 1
+
     at = 0
     for found in _MARKUP.finditer(page):
         text, at_next = page[at : found.start()], found.end()
@@ -79,51 +115,104 @@ def page_lines(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
         if not skipped and text:
             parts.append(text)
             linked += len(text) if link else 0
+        elif not link:
+            lost += len(text.strip())
         tag = (found[3] or "").lower()
         if not tag:
             continue
         closes = bool(found[2])
         if skipped:
+            if tag == "a":
+                link = not closes
             if tag == skipped:
                 depth += -1 if closes else 1
-            if depth and not (tag in _ARTICLE and not closes and skipped not in _ARTICLE):
+            begins = tag in _ARTICLE and not closes and skipped not in _ARTICLE
+            if depth and not begins:
                 continue
+            if start >= 0:
+                named.append((start, lost, article > 0))
+            for _ in range(depth if skipped in _BOXES else 0):
+                open_box(skipped)
             skipped = ""
             if closes:
+                link = False
                 continue
         if tag == "a":
             link = not closes
-        if not closes and tag not in _EMPTY and _surrounds(tag, found[4], article > 0):
-            end_line()
-            lines += [("", 0, False)] * WINDOW_LINES
-            skipped, depth = tag, 1
-            continue
+        if not closes and tag not in _EMPTY and tag not in ("html", "body"):
+            names = _names(found[4])
+            by_tag = tag in _AROUND or (tag == "header" and not article)
+            comments = bool(names & _COMMENT_NAMES)
+            around = tag not in _ARTICLE and by_name and found.start() not in spared and bool(names & _AROUND_NAMES or (not article and "header" in names))
+            if by_tag or comments or around:
+                end_line()
+                lines += [Line("", 0, False, box, comments or tag in _ENDS)] * WINDOW_LINES
+                skipped, depth, lost = tag, 1, 0
+                start = -1 if by_tag or comments else found.start()
+                continue
         if tag not in _INLINE:
             end_line()
         if tag in _ARTICLE:
             article = max(0, article - 1) if closes else article + 1
-            marked = marked or not closes
+        if tag in _BOXES and not closes:
+            open_box(tag)
+        elif closes and opened[tag]:
+            while True:
+                closed = boxes[box]
+                closed.end, box = len(lines), closed.parent
+                opened[closed.tag] -= 1
+                if closed.tag == tag:
+                    break
     if not skipped:
         parts.append(page[at:])
+    elif start >= 0:
+        named.append((start, lost + (0 if link else len(page[at:].strip())), article > 0))
     end_line()
-    return lines, marked
+    for open_one in boxes:
+        if open_one.end < 0:
+            open_one.end = len(lines)
+    total = sum(line.size for line in lines) + sum(size for _, size, _ in named)
+    marked = any(line.article for line in lines)
+    for start, size, inside in named:
+        if size >= SURGE_CHARS and 2 * size > total and (inside or not marked):
+            return lines, boxes, start
+    return lines, boxes, -1
+
+
+def page_lines(page: str) -> tuple[list[Line], list[Box]]:
+    """Lines of a page and the boxes that hold them; what only its name gives away is skipped unless it holds most of the text."""
+    spared: set[int] = set()
+    while True:
+        lines, boxes, heavy = _parse(page, spared, len(spared) <= SPARED)
+        if heavy < 0:
+            return lines, boxes
+        spared.add(heavy)
+
+
+def _runs(lines: list[Line], boxes: list[Box]) -> list[list[Line]]:
+    """Stretches of text outside article elements, from surge to dive."""
+    sizes = [0 if line.article else line.size for line in lines]
+    surge = min(SURGE_CHARS, max([0, *sizes]) or 1)
+    found, inside = [], False
+    for i in range(len(lines)):
+        ahead = sum(sizes[i : i + WINDOW_LINES])
+        if not inside and ahead >= surge and sizes[i]:
+            found.append([i, len(lines)])
+            inside = True
+        elif inside and ahead == 0:
+            found[-1][1] = i
+            inside = False
+    return [[line for line in lines[low:high] if line.text and not line.article] for low, high in found]
 
 
 def main_text(page: str) -> str:
     """The article of one page: its blocks in page order, joined by one space; empty if there is none."""
-    lines, marked = page_lines(page)
-    sizes = [(len(text) if inside else 0) if marked else size for text, size, inside in lines]
-    surge = 1 if marked else min(SURGE_CHARS, max([0, *sizes]) or 1)
-    kept, inside = [], False
-    for i, (text, _, _) in enumerate(lines):
-        ahead = sum(sizes[i : i + WINDOW_LINES])
-        if not inside:
-            inside = ahead >= surge and sizes[i] > 0
-        elif ahead == 0:
-            inside = False
-        if inside and text and (sizes[i] or not marked):
-            kept.append(text)
-    return " ".join(kept)
+    lines, boxes = page_lines(page)
+    marked = [line for line in lines if line.article]
+    runs = _runs(lines, boxes)
+    if marked:
+        return " ".join(line.text for line in marked)
+    return " ".join(line.text for run in runs for line in run)
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:

@@ -158,6 +158,14 @@ def test_article_is_cut_from_its_page():
     assert main_text.main_text(plain) == f"{sentence(1, 20)}. Short. {sentence(2, 20)}."
 
 
+@pytest.mark.parametrize("names", ["content has-sidebar", "no-sidebar", "share-enabled", "right-sidebar", "widget"])
+def test_layout_names_do_not_hide_the_article(names):
+    text = f"<p>{sentence(1, 30)}</p><div class='ad banner'>Buy now</div><p>{sentence(2, 30)}</p>"
+    expected = f"{sentence(1, 30)} {sentence(2, 30)}"
+    assert main_text.main_text(f'<body><div class="{names}">{text}</div>') == expected
+    assert main_text.main_text(f'<body><article><div class="{names}">{text}</div></article>') == expected
+
+
 def test_odd_pages_have_a_result(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<p"), (4, "u", "<nav>never closed"), (5, "u", "a < b"), (5, "u", "a < b")]
     result = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
