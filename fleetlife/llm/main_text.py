@@ -2,7 +2,8 @@
 
 Markup is turned into lines, one per block of the page.  Text lengths are summed over
 a sliding window of lines; where the sum surges the article begins, where it dives to
-nothing it ends, and all text between is kept.  Menus, adverts, forms and the like count as lines without text, so
+nothing it ends, and all text between is kept, with the short blocks next to it in the
+same container.  Menus, adverts, forms and the like count as lines without text, so
 they part an article from what surrounds it.  Text that the page itself marks as an
 article is the result.
 """
@@ -190,7 +191,7 @@ def page_lines(page: str) -> tuple[list[Line], list[Box]]:
 
 
 def _runs(lines: list[Line], boxes: list[Box]) -> list[list[Line]]:
-    """Stretches of text outside article elements, from surge to dive."""
+    """Stretches of text outside article elements, from surge to dive, with the unlinked blocks next to them in their box."""
     sizes = [0 if line.article else line.size for line in lines]
     surge = min(SURGE_CHARS, max([0, *sizes]) or 1)
     found, inside = [], False
@@ -202,7 +203,29 @@ def _runs(lines: list[Line], boxes: list[Box]) -> list[list[Line]]:
         elif inside and ahead == 0:
             found[-1][1] = i
             inside = False
-    return [[line for line in lines[low:high] if line.text and not line.article] for low, high in found]
+    kept = [False] * len(lines)
+    for low, high in found:
+        kept[low:high] = [True] * (high - low)
+
+    def joins(i: int) -> bool:
+        line = lines[i]
+        return kept[i] or line.article or (not line.ends and 2 * line.size >= len(line.text))
+
+    runs, done, reached = [], 0, {}
+    for low, high in found:
+        box = lines[max(range(low, high), key=sizes.__getitem__)].box
+        while boxes[box].end - boxes[box].begin <= 1 and boxes[box].parent >= 0:
+            box = boxes[box].parent
+        if high <= reached.get(box, 0):
+            continue
+        while low > max(done, boxes[box].begin) and joins(low - 1):
+            low -= 1
+        while high < boxes[box].end and joins(high):
+            high += 1
+        reached[box] = high
+        runs.append([line for line in lines[max(low, done) : high] if line.text and not line.article])
+        done = max(done, high)
+    return runs
 
 
 def main_text(page: str) -> str:

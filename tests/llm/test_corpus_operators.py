@@ -166,6 +166,14 @@ def test_layout_names_do_not_hide_the_article(names):
     assert main_text.main_text(f'<body><article><div class="{names}">{text}</div></article>') == expected
 
 
+def test_short_blocks_of_an_article_are_kept():
+    menu = "<ul><li><a>One</a><li><a>Two</a><li><a>Three</a></ul>"
+    head = "<h1>On rain</h1><div>By A. Writer</div><div>4 May</div><div>Weather</div>"
+    advert = "<div class=advert>Buy now</div>"
+    page = f"<body>{menu}<div>{head}<p>{sentence(1, 30)}</p>{advert}<p>The end.</p></div><div>Imprint</div>{menu}"
+    assert main_text.main_text(page) == f"On rain By A. Writer 4 May Weather {sentence(1, 30)} The end."
+
+
 def test_odd_pages_have_a_result(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<p"), (4, "u", "<nav>never closed"), (5, "u", "a < b"), (5, "u", "a < b")]
     result = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
