@@ -5,7 +5,7 @@ a sliding window of lines; where the sum surges the article begins, where it div
 nothing it ends, and all text between is kept, with the short blocks next to it in the
 same container.  Menus, adverts, forms and the like count as lines without text, so
 they part an article from what surrounds it.  Text that the page itself marks as an
-article is the result.
+article weighs more than other text; unless other text outweighs it, it is the result.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from fleetlife.llm.words import pieces, texts_of
 
 WINDOW_LINES = 3
 SURGE_CHARS = 80
+# How many times text in an article element counts against text elsewhere.
+ARTICLE_WEIGHT = 2
 # So many nested elements may turn out to hold the page's text despite their names; beyond, names are ignored.
 SPARED = 8
 
@@ -233,8 +235,12 @@ def main_text(page: str) -> str:
     lines, boxes = page_lines(page)
     marked = [line for line in lines if line.article]
     runs = _runs(lines, boxes)
+    weigh = lambda run: sum(line.size for line in run)
     if marked:
-        return " ".join(line.text for line in marked)
+        # Articles that other text outweighs are teasers.
+        largest = max(map(weigh, runs), default=0)
+        if largest < SURGE_CHARS or largest <= ARTICLE_WEIGHT * weigh(marked):
+            return " ".join(line.text for line in marked)
     return " ".join(line.text for run in runs for line in run)
 
 

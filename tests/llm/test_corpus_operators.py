@@ -158,6 +158,14 @@ def test_article_is_cut_from_its_page():
     assert main_text.main_text(plain) == f"{sentence(1, 20)}. Short. {sentence(2, 20)}."
 
 
+def test_teasers_marked_as_articles_are_not_the_article():
+    body = [sentence(at, 30) for at in range(4)]
+    text = "".join(f"<p>{part}</p>" for part in body)
+    card = "<article class=card><h3>Read this next</h3><p>A short teaser.</p></article>"
+    assert main_text.main_text(f"<body><div>{text}</div><div>{card}{card}</div>") == " ".join(body)
+    assert main_text.main_text(f"<body><div><p>{body[0]}</p></div><article>{text}</article>") == " ".join(body)
+
+
 @pytest.mark.parametrize("names", ["content has-sidebar", "no-sidebar", "share-enabled", "right-sidebar", "widget"])
 def test_layout_names_do_not_hide_the_article(names):
     text = f"<p>{sentence(1, 30)}</p><div class='ad banner'>Buy now</div><p>{sentence(2, 30)}</p>"
