@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlife.llm import bpe, decontaminate, language_model, line_dedup, main_text, personal_data, quality_classifier, quality_rules, simhash
+from fleetlife.llm import bpe, decontaminate, language_model, line_dedup, main_text, personal_data, quality_classifier, quality_rules, simhash, vector_join
 from fleetlife.sources.tables import table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -52,6 +52,11 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     return simhash.near_duplicate_groups(table(spark, tables, "documents"))
 
 
+def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Links, group and verdict of every embedding among those of its label."""
+    return vector_join.near_duplicate_vectors(table(spark, tables, "embeddings"))
+
+
 def rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Text statistics of every document and the verdict of quality rules learned from labels."""
     return quality_rules.judge_quality(table(spark, tables, "documents"), table(spark, tables, "labels"))
