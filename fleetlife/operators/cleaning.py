@@ -9,20 +9,22 @@ The rules run in order, each on the columns the previous ones kept:
    Pearson correlation above the threshold with it, even when that column is
    itself dropped as correlated (a~b and b~c drop both b and c).
 
-Everything is one statistics aggregate per group plus one pairwise-correlation
-aggregate; decisions are joins and filters on those small tables.
+All rules read one small table of column and pair moments (:mod:`fleetlife.operators.gram`),
+which takes one pass over the rows; decisions are joins and filters on it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.functions.columns import is_nonfinite
-from fleetlife.operators.profiling import pair_correlations
+from fleetlife.operators.gram import pair_moments
+from fleetlife.operators.profiling import correlation
 from fleetlife.schema import sensor_number
+from fleetlife.session import reuse
 
 VARIANCE_THRESHOLD = 1e-3
 CORRELATION_THRESHOLD = 0.95
@@ -68,39 +70,6 @@ def reasons(stats: DataFrame, keys: Sequence[str], variance_threshold: float = V
     )
 
 
-def correlated_drops(
-    df: DataFrame,
-    keys: Sequence[str],
-    candidates: DataFrame,
-    columns: Sequence[str],
-    threshold: float = CORRELATION_THRESHOLD,
-    pairs=None,
-) -> DataFrame:
-    """Columns dropped as redundant: ``keys..., column_name, partner, abs_r``.
-
-    ``candidates`` lists ``keys..., column_name, position`` of the columns that
-    reach the correlation rule; the partner is the lowest-positioned candidate
-    whose absolute correlation exceeds ``threshold``.  ``pairs`` limits the
-    correlations computed (default: every pair of ``columns``).
-    """
-    keys = list(keys)
-    corr = pair_correlations(df, keys, columns, pairs)
-    ca = candidates.select(*keys, F.col("column_name").alias("col_a"), F.col("position").alias("pa"))
-    cb = candidates.select(*keys, F.col("column_name").alias("col_b"), F.col("position").alias("pb"))
-    hits = (
-        corr.join(ca, [*keys, "col_a"])
-        .join(cb, [*keys, "col_b"])
-        .where(F.abs("r") > F.lit(threshold))
-        .select(*keys, "pa", "pb", "col_a", "col_b", F.abs("r").alias("abs_r"))
-    )
-    first = Window.partitionBy(*keys, "col_b").orderBy("pa")
-    return (
-        hits.withColumn("_k", F.row_number().over(first))
-        .where(F.col("_k") == 1)
-        .select(*keys, F.col("col_b").alias("column_name"), F.col("col_a").alias("partner"), "abs_r")
-    )
-
-
 def clean_report(
     df: DataFrame,
     keys: Sequence[str],
@@ -110,22 +79,21 @@ def clean_report(
 ) -> DataFrame:
     """Dropped columns with their reason: ``keys..., column_name, reason, partner, abs_r``.
 
-    ``columns`` must be in their natural order: correlation pruning keeps the earlier.
+    ``partner`` is the lowest-numbered column that makes a correlated one redundant.
     """
     keys = list(keys)
-    columns = sorted(columns, key=sensor_number)
-    staged = reasons(column_stats(df, keys, columns), keys, variance_threshold)
-    survivors = staged.where(F.col("stage").isNull()).select(*keys, "column_name", "position")
-    # the survivor table is tiny (columns x groups): collecting it lets the pair
-    # aggregate cover only pairs that can matter
-    alive = {r["column_name"] for r in survivors.select("column_name").distinct().collect()}
-    kept = [c for c in columns if c in alive]
-    pairs = [(a, b) for i, a in enumerate(kept) for b in kept[i + 1 :]]
-    early = staged.where(F.col("stage").isNotNull()).select(
-        *keys, "column_name", F.col("stage").alias("reason"), F.lit(None).cast("string").alias("partner"), F.lit(None).cast("double").alias("abs_r")
+    moments = reuse(pair_moments(df, keys, sorted(columns, key=sensor_number)))
+    stage = (
+        F.when(F.col("n") < F.col("n_rows"), "invalid")
+        .when(F.col("min_a") == F.col("max_a"), "constant")
+        .when(F.col("squares_a") / (F.col("n") - 1) < variance_threshold, "low_variance")
+    )
+    staged = moments.where("a = b").select(*keys, "a", F.col("col_a").alias("column_name"), stage.alias("reason"))
+    left = staged.where("reason IS NULL").select(*keys, "a")
+    hits = (
+        moments.where("a < b").withColumn("abs_r", F.abs(correlation())).where(F.col("abs_r") > threshold)
+        .join(left, [*keys, "a"]).join(left.withColumnRenamed("a", "b"), [*keys, "b"])
     )
-    if not pairs:
-        return early
-    corr = correlated_drops(df, keys, survivors, columns, threshold, pairs)
-    late = corr.select(*keys, "column_name", F.lit("correlated").alias("reason"), "partner", "abs_r")
-    return early.unionByName(late)
+    first = hits.groupBy(*keys, F.col("col_b").alias("column_name")).agg(F.min(F.struct("a", F.col("col_a").alias("partner"), "abs_r")).alias("first"))
+    late = first.select(*keys, "column_name", F.lit("correlated").alias("reason"), "first.partner", "first.abs_r")
+    return staged.where("reason IS NOT NULL").drop("a").unionByName(late, allowMissingColumns=True)

@@ -90,7 +90,8 @@ def metric_aggs(error: str = "error", actual: str = "actual") -> list[Column]:
         F.avg(F.abs(e)).alias("mae"),
         F.sqrt(F.avg(e * e)).alias("rmse"),
         F.sum(e * e).alias("_sse"),
-        (F.var_pop(F.col(actual)) * F.count(F.lit(1))).alias("_sst"),
+        # Merged variances of a constant are rarely zero.
+        F.when(F.min(actual) == F.max(actual), F.lit(0.0)).otherwise(F.var_pop(F.col(actual)) * F.count(F.lit(1))).alias("_sst"),
         F.sum(asymmetric_penalty(e)).alias("score"),
     ]
 

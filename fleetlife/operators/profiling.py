@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlife.functions.columns import finite
+from fleetlife.operators.gram import pair_moments
 
 
 def long_values(df: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str = "sensor", finite_only: bool = True) -> DataFrame:
@@ -25,7 +26,7 @@ def skewness_expr(c: str = "value"):
     n = F.count(c)
     g1 = F.skewness(c)
     corrected = g1 * F.sqrt(n * (n - 1)) / (n - 2)
-    return F.when(n < 3, F.lit(None)).when(F.var_pop(c) == 0, F.lit(0.0)).otherwise(corrected)
+    return F.when(n < 3, F.lit(None)).when(F.min(c) == F.max(c), F.lit(0.0)).otherwise(corrected)
 
 
 def histogram(values: DataFrame, keys: Sequence[str], bins: int, value: str = "value") -> DataFrame:
@@ -53,32 +54,18 @@ def histogram(values: DataFrame, keys: Sequence[str], bins: int, value: str = "v
     )
 
 
+def correlation() -> Column:
+    """Pearson correlation of a row of :func:`pair_moments`; NULL under two rows or if either column is constant."""
+    return F.when((F.col("n") >= 2) & (F.col("squares_a") > 0) & (F.col("squares_b") > 0), F.col("products") / F.sqrt("squares_a") / F.sqrt("squares_b"))
+
+
 def pair_correlations(df: DataFrame, keys: Sequence[str], columns: Sequence[str], pairs=None) -> DataFrame:
     """Signed Pearson correlation of column pairs on rows where both are present and finite.
 
-    Each row expands into its column pairs (a generator, no shuffle), and one
-    aggregate with four stable online statistics per (group, pair) reduces them; the
-    map-side step collapses each task's pairs before the shuffle.  NULL when fewer
-    than two rows pair up or either column is constant on them.  Returns
-    ``keys..., col_a, col_b, n_pairs, r``.
+    ``pairs``, in the order of ``columns``, limits the pairs returned (default: all).
+    Returns ``keys..., col_a, col_b, n_pairs, r``.
     """
-    keys = list(keys)
-    if pairs is None:
-        pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1 :]]
-    used = sorted({x for p in pairs for x in p})
-    fin = df.select(*keys, *[finite(c).alias(c) for c in used])
-    # one SQL generator expression: building hundreds of Column objects one by one is slow
-    entries = ", ".join(
-        f"named_struct('col_a', '{a}', 'col_b', '{b}', "
-        f"'xa', CASE WHEN `{b}` IS NOT NULL THEN `{a}` END, 'xb', CASE WHEN `{a}` IS NOT NULL THEN `{b}` END)"
-        for a, b in pairs
-    )
-    long = fin.selectExpr(*[f"`{k}`" for k in keys], f"inline(array({entries}))")
-    stats = long.groupBy(*keys, "col_a", "col_b").agg(
-        F.count("xa").alias("n_pairs"),
-        F.covar_samp("xa", "xb").alias("_c"),
-        F.stddev_samp("xa").alias("_sa"),
-        F.stddev_samp("xb").alias("_sb"),
-    )
-    r = F.when(F.col("n_pairs") >= 2, F.try_divide(F.col("_c"), F.col("_sa") * F.col("_sb")))
-    return stats.select(*keys, "col_a", "col_b", "n_pairs", r.alias("r"))
+    found = pair_moments(df, keys, columns).where("a < b")
+    if pairs is not None:
+        found = found.where(F.concat_ws(" ", "col_a", "col_b").isin([f"{a} {b}" for a, b in pairs]))
+    return found.select(*keys, "col_a", "col_b", F.col("n").alias("n_pairs"), correlation().alias("r"))

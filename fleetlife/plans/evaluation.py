@@ -143,7 +143,7 @@ current_scores AS (
 
 _BASE = (READINGS_CTE, TRUTH_CTE, LABELLED_CTE, CURRENT_CTE)
 _PENALTY = "CASE WHEN error < 0 THEN exp(-error / 13.0) - 1 ELSE exp(error / 10.0) - 1 END"
-_R2 = """CASE WHEN var_pop(actual) * count(*) = 0 THEN CASE WHEN sum(error * error) = 0 THEN 1.0 ELSE 0.0 END
+_R2 = """CASE WHEN min(actual) = max(actual) THEN CASE WHEN sum(error * error) = 0 THEN 1.0 ELSE 0.0 END
              ELSE 1 - sum(error * error) / (var_pop(actual) * count(*)) END"""
 
 UPSERT_SQL = with_ctes(

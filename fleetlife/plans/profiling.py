@@ -156,7 +156,7 @@ SKEWNESS_SQL = with_ctes(
     TRAIN_VALUES_CTE,
     body="""
 SELECT dataset, sensor, count(*) AS n,
-       CASE WHEN count(*) < 3 THEN NULL WHEN var_pop(value) = 0 THEN 0.0 ELSE skewness(value) END AS skewness
+       CASE WHEN count(*) < 3 THEN NULL WHEN min(value) = max(value) THEN 0.0 ELSE skewness(value) END AS skewness
 FROM train_values GROUP BY ALL""",
 )
 
