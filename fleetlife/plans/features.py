@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlife.operators import features as FT
 from fleetlife.operators import series as S
+from fleetlife.operators.rolling import rolling_features
 from fleetlife.plans.common import READINGS_CTE, SPEC, unit_readings, with_ctes
 from fleetlife.schema import CYCLE, TRENDING_SENSORS, UNIT
 
@@ -28,7 +29,7 @@ def finite_layout(spark: SparkSession, tables: str, carry: bool = False) -> Data
 def rolling_sensor_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Trailing mean, sample std, min and max per trending sensor over 5, 10 and 20 readings."""
     windows = FT.DEFAULT_WINDOWS
-    wide = S.trailing(finite_layout(spark, tables), FT.rolling_columns(SENSORS, windows), max(windows) - 1, READING, SPEC)
+    wide = rolling_features(unit_readings(spark, tables, SENSORS), SENSORS, windows, spec=SPEC)
     entries = [
         (
             {"sensor": s, "window": w},
@@ -69,7 +70,7 @@ def first_difference(spark: SparkSession, tables: str) -> DataFrame:
 
 def rolling_slope(spark: SparkSession, tables: str) -> DataFrame:
     """Least-squares slope of each sensor against reading position over the last 10 readings."""
-    wide = S.trailing(finite_layout(spark, tables), FT.slope_columns(SENSORS, FT.TREND_WINDOW), FT.TREND_WINDOW - 1, READING, SPEC)
+    wide = rolling_features(unit_readings(spark, tables, SENSORS), SENSORS, (), FT.TREND_WINDOW, SPEC)
     return FT.long_format(wide, READING, [({"sensor": s}, {"slope": f"{s}_slope_{FT.TREND_WINDOW}"}) for s in SENSORS])
 
 
