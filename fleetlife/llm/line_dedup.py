@@ -27,6 +27,7 @@ MIN_CHARS = 40
 MIN_DOCUMENTS = 5
 SHARD_KEYS = 1 << 16
 INDEXED_KEYS = 1 << 21
+NOBODY = -(1 << 63)
 WHITE = b" \t\n\x0b\x0c\r"
 
 
@@ -71,20 +72,21 @@ def _build_shard(lines: pd.DataFrame) -> pd.DataFrame:
     keys = lines["key"].to_numpy(np.int64).view(np.uint64)
     keys, first = np.unique(keys, return_index=True)
     order = np.empty(len(keys), np.int64)
-    order[PerfectHash.build(keys).numbers(keys)] = first
-    columns = {name: lines[name].to_numpy(np.int64)[order].tobytes() for name in ("key", "mark", "found", "keeper")}
-    return pd.DataFrame({"shard": [int(lines["shard"].iloc[0])], **{name: [data] for name, data in columns.items()}})
+    hashing = PerfectHash.build(keys)
+    order[hashing.numbers(keys)] = first
+    columns = {name: lines[name].to_numpy(np.int64)[order].tobytes() for name in ("mark", "found", "keeper")}
+    return pd.DataFrame({"shard": [int(lines["shard"].iloc[0])], "levels": [hashing.packed()], **{name: [data] for name, data in columns.items()}})
 
 
 class LineIndex:
     """The shards of an index of repeated lines: perfect hashes over arrays of marks, counts and keepers."""
 
-    def __init__(self, shards: list[tuple[int, bytes, bytes, bytes, bytes]], count: int):
+    def __init__(self, shards: list[tuple[int, list[bytes], bytes, bytes, bytes]], count: int):
         self.count = count
         self.shards = {}
-        for shard, keys, marks, found, keepers in shards:
+        for shard, levels, marks, found, keepers in shards:
             self.shards[shard] = (
-                PerfectHash.build(np.sort(np.frombuffer(keys, np.uint64))),
+                PerfectHash.unpacked(levels),
                 np.frombuffer(marks, np.int64).astype(np.uint32),
                 np.frombuffer(found, np.int64).astype(np.uint32),
                 np.frombuffer(keepers, np.int64),
@@ -123,7 +125,7 @@ def drop_repeated_lines(
 
     The index holds the most frequent keys, at most ``indexed_keys`` (about 24 bytes
     each).  If there are more, the rarer ones are joined to the documents that hold
-    them, which needs unique ids.
+    them; the result is the same.
 
     A null text stays null and counts as one empty line; rows without an id lose
     shared lines but never keep one.  Repeated rows count as documents of their own.
@@ -133,11 +135,13 @@ def drop_repeated_lines(
     spark = documents.sparkSession
     repeated = reuse(repeated_lines(documents, id_column, text_column, min_chars, min_documents))
     lowest = common_from(repeated, "found", indexed_keys)
-    common = repeated.where((F.col("found") >= lowest) & F.col("keeper").isNotNull())
+    # Lines that only rows without an id hold have no keeper; no id equals the stand-in's row.
+    repeated = repeated.withColumn("keeper", F.coalesce(F.col("keeper").cast("long"), F.lit(NOBODY)))
+    common = repeated.where(F.col("found") >= lowest)
     count = max(1, -(-common.count() // SHARD_KEYS))
     sharded = common.withColumn("shard", F.pmod("key", F.lit(count)).cast("int"))
     arrays = sharded.groupBy("shard").applyInPandas(
-        _build_shard, "shard int, key binary, mark binary, found binary, keeper binary"
+        _build_shard, "shard int, levels array<binary>, mark binary, found binary, keeper binary"
     )
     index = spark.sparkContext.broadcast([tuple(row) for row in arrays.collect()])
 
@@ -152,13 +156,15 @@ def drop_repeated_lines(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines_index = LineIndex(index.value, count)
         for piece in pieces(batches, text_column):
-            ids = piece.column(id_column).to_numpy(zero_copy_only=False)
+            column = piece.column(id_column)
+            # Not through floats, which blur large ids next to a null.
+            ids, known = column.cast(pa.int64()).fill_null(0).to_numpy(), column.is_valid().to_numpy(zero_copy_only=False)
             split = [text.split(b"\n") for text in texts_of(piece.column(text_column))]
             own = [_long_keys(lines, min_chars) for lines in split]
             keys, marks = _hashes([key for found in own for key in found.values()])
             owners = np.repeat(np.arange(len(own)), [len(found) for found in own])
             found, keepers = lines_index.probe(keys, marks)
-            drop = (found > 0) & ~(keepers == ids[owners]).astype(bool)
+            drop = (found > 0) & ~(known[owners] & (keepers == ids[owners]))
             for row, more in enumerate(piece.column(also).to_pylist()):
                 if more:
                     drop[owners == row] |= np.isin(keys[owners == row].view(np.int64), more)
@@ -189,12 +195,14 @@ def _with_rare_lines(
             key, mark = _hashes([key for keys in own for key in keys])
             rows = pa.array(np.repeat(np.arange(len(own)), [len(keys) for keys in own]))
             yield pa.RecordBatch.from_arrays(
-                [piece.column("id").take(rows), pa.array(key.view(np.int64)), pa.array(mark)], ["id", "key", "mark"]
+                [piece.column("row").take(rows), piece.column("id").take(rows), pa.array(key.view(np.int64)), pa.array(mark)],
+                ["row", "id", "key", "mark"],
             )
 
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    held = rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, key long, mark long")
-    drops = (
-        held.join(rare, ["key", "mark"]).where("id <> keeper").groupBy(F.col("id").alias("_holder")).agg(F.collect_set("key").alias(also))
-    )
-    return documents.join(drops, documents[id_column] == F.col("_holder"), "left").drop("_holder")
+    # Rows are known by id and text, as ids can be null or repeated.
+    marked = documents.withColumn("_row", F.sha2(F.concat_ws(":", F.coalesce(F.col(id_column).cast("string"), F.lit("-")), text_column), 256))
+    rows = marked.select(F.col("_row").alias("row"), F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    held = rows.mapInArrow(run, "row string, id long, key long, mark long")
+    gone = held.join(rare, ["key", "mark"]).where("id IS NULL OR id <> keeper")
+    drops = gone.groupBy(F.col("row").alias("_row")).agg(F.collect_set("key").alias(also))
+    return marked.join(drops, "_row", "left").drop("_row")

@@ -24,6 +24,17 @@ class PerfectHash:
     def __init__(self, levels: list[np.ndarray], ranks: list[np.ndarray]):
         self.levels, self.ranks = levels, ranks
 
+    def packed(self) -> list[bytes]:
+        """The bits of each level behind their number; eight times smaller than in memory."""
+        return [len(bits).to_bytes(8, "little") + np.packbits(bits).tobytes() for bits in self.levels]
+
+    @classmethod
+    def unpacked(cls, levels: list[bytes]) -> PerfectHash:
+        """The inverse of :meth:`packed`."""
+        bits = [np.unpackbits(np.frombuffer(level, np.uint8, offset=8), count=int.from_bytes(level[:8], "little")).astype(bool) for level in levels]
+        sizes = np.cumsum([0, *[level.sum() for level in bits]])
+        return cls(bits, [(before + np.cumsum(level) - 1).astype(np.int32) for before, level in zip(sizes.tolist(), bits)])
+
     @classmethod
     def build(cls, keys: np.ndarray) -> PerfectHash:
         """``keys`` are distinct unsigned 64-bit integers."""

@@ -28,7 +28,8 @@ FALSE_ALARMS = 0.001
 BELIEF = 20
 # Words in a stretch of text; long texts use fewer new words the longer they get, so variety is measured a stretch at a time.
 STRETCH = 2000
-# Insults that mark a text as abusive.
+# Insults with innocent uses.  They mark a text as abusive only from some share of its words on.
+INSULT_SHARE = 0.008
 INSULTS = b"clown disgusting idiot loser moron pathetic scum stupid trash worthless".split()
 
 _SYMBOLS = re.compile(rb"[#*$%&|<>{}\\^~]")
@@ -41,8 +42,9 @@ def _word_hash(word: bytes) -> int:
 
 
 def _word_facts(distinct: list[bytes], abusive: set[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Per distinct word: flags (symbol, capitals, shout, very long, insult) and hash bucket."""
-    flags, buckets = np.zeros((len(distinct), 5), bool), np.zeros(len(distinct), np.int32)
+    """Per distinct word: flags (symbol, capitals, shout, very long, insult, term in ``abusive``) and hash bucket."""
+    flags, buckets = np.zeros((len(distinct), 6), bool), np.zeros(len(distinct), np.int32)
+    insults = {_word_hash(word) for word in INSULTS}
     for i, word in enumerate(distinct):
         hashed = _word_hash(word)
         buckets[i] = hashed % BUCKETS
@@ -51,7 +53,8 @@ def _word_facts(distinct: list[bytes], abusive: set[int]) -> tuple[np.ndarray, n
             len(word) > 1 and word.isupper(),
             word.endswith((b"!!", b"??")),
             len(word) > 60,
-            hashed in abusive,
+            hashed in insults,
+            hashed in abusive and hashed not in insults,
         )
     return flags, buckets
 
@@ -76,7 +79,7 @@ def votes_of(words: IndexedWords, flags: np.ndarray) -> np.ndarray:
             (share(again) > 0.2) & (sizes >= 5),
             (kinds < 0.15 * sizes) & (sizes >= 50),
             share(flags[numbers, 3]) > 0.1,
-            count(flags[numbers, 4]) > 0,
+            (share(flags[numbers, 4]) > INSULT_SHARE) | (count(flags[numbers, 5]) > 0),
         ]
     ).reshape(-1, len(VOTERS))
 
@@ -152,9 +155,8 @@ def learn_abusive_terms(
     marks = labels.select(F.col(id_column).alias("_labelled"), (F.col(label_column) > 0).alias("abusive")).dropna().distinct()
     share = min(1.0, labelled_documents / max(1, marks.count()))
     drawn = marks.where(F.pmod(F.xxhash64("_labelled"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    rows = documents.join(F.broadcast(drawn), documents[id_column] == F.col("_labelled")).select(
-        F.col(text_column).alias("text"), "abusive"
-    )
+    texts = documents.select(F.col(id_column).alias("_labelled"), F.col(text_column).alias("text"))
+    rows = texts.join(F.broadcast(drawn), "_labelled").select("text", "abusive")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, "text"):
@@ -197,14 +199,15 @@ def score_quality(
 
     The accuracies of the heuristics are estimated from the votes on all documents; the
     scorer is trained on about ``training_documents`` of them, drawn by a hash of the
-    text.  ``abusive_terms`` adds to the built-in English insults.
+    text.  One word of ``abusive_terms`` marks a text as abusive; the built-in English
+    insults, which have innocent uses, do so only where they are frequent.
 
     Null and empty texts show no flaw and score as good; repeated rows score
     alike.  All columns are kept; one named like ``score_column`` is replaced.  An empty
     table gives an empty result.
     """
     spark = documents.sparkSession
-    abusive = {_word_hash(word) for word in INSULTS} | set(abusive_terms)
+    abusive = set(abusive_terms)
     limit = int(min(1.0, training_documents / max(1, documents.count())) * (1 << 32))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

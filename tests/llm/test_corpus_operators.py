@@ -98,6 +98,25 @@ def test_shared_lines_go_except_in_the_last_document(texts, indexed_keys):
     assert {row.doc_id: (row.n_lines, row.n_dropped, row.text or "") for row in result.collect()} == expected
 
 
+@pytest.mark.parametrize("indexed_keys", [1 << 20, 1])
+def test_large_ids_next_to_missing_ones_keep_their_lines_apart(texts, indexed_keys):
+    first = "This line of the licence stands in very many of the files"
+    rows = [((1 << 60) + at, f"{first}\nown {at}") for at in range(6)] + [(None, first), (None, f"{first}\nmore")]
+    # A second shared line, so that a small index can't hold all.
+    rows += [(at, sentence(3, 12)) for at in range(9)]
+    result = line_dedup.drop_repeated_lines(texts(rows).coalesce(1), indexed_keys=indexed_keys).collect()
+    kept = {row.doc_id for row in result if not row.n_dropped}
+    assert kept == {(1 << 60) + 5, 8}
+    assert sorted(row.text for row in result if row.doc_id is None) == ["", "more"]
+
+
+def test_perfect_hash_survives_packing():
+    keys = np.unique(np.random.default_rng(2).integers(0, 1 << 63, 5000, dtype=np.uint64))
+    built = perfect_hash.PerfectHash.build(keys)
+    again = perfect_hash.PerfectHash.unpacked(built.packed())
+    assert (again.numbers(keys) == built.numbers(keys)).all()
+
+
 def test_perfect_hash_numbers_every_key_once():
     keys = np.unique(np.random.default_rng(1).integers(0, 1 << 63, 5000, dtype=np.uint64))
     assert sorted(perfect_hash.PerfectHash.build(keys).numbers(keys).tolist()) == list(range(len(keys)))
@@ -337,6 +356,15 @@ def test_classifier_rejects_flawed_and_abusive_texts(spark, texts):
     assert kept == {*range(1, 151), 202, 203}
 
 
+def test_one_listed_word_does_not_condemn_a_long_text(texts):
+    good = [sentence(at, 400) for at in range(100)]
+    long_ones = [sentence(501, 400) + " He took the trash out before work.", sentence(502, 400) + " A clown at the circus."]
+    # Insults made up for the test.
+    abusive = [" ".join(f"{sentence(at * 40 + k, 20)} you stupid clown" for k in range(20)) for at in range(30, 40)]
+    scored = quality_classifier.score_quality(texts(good + long_ones + abusive)).collect()
+    assert {row.doc_id for row in scored if row.quality_score >= 0.5} == set(range(1, 103))
+
+
 def test_repeated_phrases_are_a_flaw_at_any_length():
     junk = [(sentence(1, 5) + " ").encode() * times for times in (10, 300, 399, 400, 500, 5000)]
     prose = " ".join(f"{word}{at % 700}" for at, word in enumerate(sentence(2, 9000).split())).encode()
