@@ -18,13 +18,16 @@ from fleetlife.sources.tables import table
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
     terms = quality_classifier.learn_abusive_terms(docs, table(spark, sf_dir, "labels"))
-    scored = quality_classifier.score_quality(docs, abusive_terms=terms)
-    return scored.where("quality_score >= 0.5").select(*docs.columns)
+    scored = quality_classifier.score_quality(docs, score_column="_score", abusive_terms=terms)
+    return scored.where("_score >= 0.5").select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that many of them share; ``n_chars`` follows the text."""
-    kept = line_dedup.drop_repeated_lines(docs)
+    # The operator's counts aren't kept; own columns with their names are.
+    aside = {name: f"_own_{name}" for name in ("n_lines", "n_dropped") if name in docs.columns}
+    kept = line_dedup.drop_repeated_lines(docs.withColumnsRenamed(aside)).drop("n_lines", "n_dropped")
+    kept = kept.withColumnsRenamed({own: name for name, own in aside.items()})
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
