@@ -26,11 +26,11 @@ WINDOW_LINES = 3
 SURGE_CHARS = 80
 # How many times text in an article element counts against text elsewhere.
 ARTICLE_WEIGHT = 2
-# So many nested elements may turn out to hold the page's text despite their names; beyond, names are ignored.
-SPARED = 8
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    # In these, a slash at the end closes the element.
+    r"|<(?:svg|math|object|canvas|iframe)\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*/>"
     r"|<(script|style|noscript|template|svg|math|iframe|object|canvas|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>"
     r"|<[/!?a-z][^>]*>",
@@ -43,7 +43,9 @@ _INLINE = set(
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = {"article", "main"}
 # Elements that never belong to an article.
-_AROUND = set("nav footer aside form button dialog menu head".split())
+_AROUND = set("nav footer aside button dialog menu head".split())
+# All that a head can hold; anything else ends it.
+_HEAD = set("head meta link base".split())
 # Of these, and of headers and comments, an article has none in its midst.
 _ENDS = set("nav footer header menu head".split())
 # Elements that hold blocks.
@@ -58,6 +60,11 @@ _AROUND_NAMES = _COMMENT_NAMES | set(
 )
 
 
+# Words that go with these in a name, as in "site-footer"; beside any other word a name tells about content, as in "share-price".
+_PLAIN_NAMES = set(
+    "site page main global top bottom left right header inner outer wrapper wrap container content box block area section panel bar row col column "
+    "list item items link links button buttons btn form text image img slot unit primary secondary post article entry message thread author body media icon icons nav js is l m s xl id the".split()
+)
 # Words that make a class name tell about an element's layout, not its content, as in "has-sidebar".
 _LAYOUT_NAMES = set("has no not with without enabled disabled".split())
 
@@ -80,23 +87,94 @@ class Box:
 
 
 def _names(attributes: str) -> set[str]:
-    """Words of an element's class names, ids and roles, without names that tell about its layout."""
+    """Words of an element's class names, ids and roles, without names that tell about its layout or content."""
     if "=" not in attributes:
         return set()
-    names = [set(re.split(r"[^a-z]+", name)) for value in _NAMES.findall(attributes) for name in value.lower().strip("\"'").split()]
-    return set().union(*(words for words in names if not words & _LAYOUT_NAMES))
+    names = [set(re.findall(r"[a-z]+", name)) for value in _NAMES.findall(attributes) for name in value.lower().strip("\"'").split()]
+    return set().union(*(words for words in names if not words & _LAYOUT_NAMES and words <= _AROUND_NAMES | _PLAIN_NAMES))
+
+
+def _begins(tag: str, skipped: str) -> bool:
+    """Whether a tag ends a skipped element that was never closed."""
+    return tag in _ARTICLE or (skipped == "head" and tag not in _HEAD)
+
+
+def _by_tag(tag: str, article: int, names: set[str]) -> bool:
+    return tag in _AROUND or (tag == "header" and not article) or bool(names & _COMMENT_NAMES)
+
+
+def _by_name(tag: str, article: int, names: set[str]) -> bool:
+    """Whether an element looks like surroundings but may turn out to hold the page's text."""
+    return tag not in _ARTICLE and (tag == "form" or bool(names & _AROUND_NAMES) or (not article and "header" in names))
+
+
+def text_holders(page: str) -> set[int]:
+    """Where elements start that look like surroundings but hold most of the page's unlinked text.
+
+    Every element is weighed in one pass, however deep they are nested.  Where an article
+    begins, what surrounds it ends.
+    """
+    total = article = marked = depth = at = 0
+    link, hidden = False, ""
+    opened: dict[str, list[list]] = {}
+    waiting: list[list] = []
+    weighed: list[tuple[int, int, bool]] = []
+
+    def weigh(element: list) -> None:
+        start, before, inside = element
+        if start >= 0:
+            weighed.append((start, total - before, inside))
+            element[0] = -1
+
+    for found in _MARKUP.finditer(page):
+        if not hidden and not link:
+            size = len(page[at : found.start()].strip())
+            total += size
+            marked += size if article else 0
+        at = found.end()
+        tag, closes = (found[3] or "").lower(), bool(found[2])
+        if not tag:
+            continue
+        if hidden:
+            depth += (-1 if closes else 1) if tag == hidden else 0
+            if depth and (closes or not _begins(tag, hidden)):
+                continue
+            hidden = ""
+            if closes:
+                continue
+        if tag == "a":
+            link = not closes
+        if closes:
+            article -= 1 if article and tag in _ARTICLE else 0
+            if opened.get(tag):
+                weigh(opened[tag].pop())
+        elif tag not in _EMPTY and tag not in ("html", "body"):
+            names = _names(found[4])
+            if _by_tag(tag, article, names):
+                hidden, depth = tag, 1
+                continue
+            if tag in _ARTICLE:
+                article += 1
+                while waiting:
+                    weigh(waiting.pop())
+            element = [found.start() if _by_name(tag, article, names) else -1, total, article > 0]
+            opened.setdefault(tag, []).append(element)
+            if element[0] >= 0:
+                waiting.append(element)
+    total += 0 if hidden or link else len(page[at:].strip())
+    for element in waiting:
+        weigh(element)
+    return {start for start, size, inside in weighed if size >= SURGE_CHARS and 2 * size > total and (inside or not marked)}
 
 
-def _parse(page: str, spared: set[int], by_name: bool) -> tuple[list[Line], list[Box], int]:
-    """Lines and boxes of a page, and where an element starts that was skipped for its name but holds most of the text (or -1)."""
+def page_lines(page: str) -> tuple[list[Line], list[Box]]:
+    """Lines of a page and the boxes that hold them; what only its name gives away is skipped unless it holds most of the text."""
+    spared = text_holders(page)
     lines: list[Line] = []
     boxes, box, opened = [Box("", -1, 0)], 0, Counter()
     parts: list[str] = []
     linked = article = link = 0
     skipped, depth = "", 0
-    # Start and unlinked characters of the elements skipped for their names, and whether an article holds them.
-    named: list[tuple[int, int, bool]] = []
-    start, lost = -1, 0
 
     def end_line() -> None:
         nonlocal parts, linked
@@ -118,8 +196,6 @@ def _parse(page: str, spared: set[int], by_name: bool) -> tuple[list[Line], list
         if not skipped and text:
             parts.append(text)
             linked += len(text) if link else 0
-        elif not link:
-            lost += len(text.strip())
         tag = (found[3] or "").lower()
         if not tag:
             continue
@@ -129,11 +205,8 @@ def _parse(page: str, spared: set[int], by_name: bool) -> tuple[list[Line], list
                 link = not closes
             if tag == skipped:
                 depth += -1 if closes else 1
-            begins = tag in _ARTICLE and not closes and skipped not in _ARTICLE
-            if depth and not begins:
+            if depth and (closes or not _begins(tag, skipped)):
                 continue
-            if start >= 0:
-                named.append((start, lost, article > 0))
             for _ in range(depth if skipped in _BOXES else 0):
                 open_box(skipped)
             skipped = ""
@@ -144,14 +217,10 @@ def _parse(page: str, spared: set[int], by_name: bool) -> tuple[list[Line], list
             link = not closes
         if not closes and tag not in _EMPTY and tag not in ("html", "body"):
             names = _names(found[4])
-            by_tag = tag in _AROUND or (tag == "header" and not article)
-            comments = bool(names & _COMMENT_NAMES)
-            around = tag not in _ARTICLE and by_name and found.start() not in spared and bool(names & _AROUND_NAMES or (not article and "header" in names))
-            if by_tag or comments or around:
+            if _by_tag(tag, article, names) or (_by_name(tag, article, names) and found.start() not in spared):
                 end_line()
-                lines += [Line("", 0, False, box, comments or tag in _ENDS)] * WINDOW_LINES
-                skipped, depth, lost = tag, 1, 0
-                start = -1 if by_tag or comments else found.start()
+                lines += [Line("", 0, False, box, bool(names & _COMMENT_NAMES) or tag in _ENDS)] * WINDOW_LINES
+                skipped, depth = tag, 1
                 continue
         if tag not in _INLINE:
             end_line()
@@ -168,28 +237,11 @@ def _parse(page: str, spared: set[int], by_name: bool) -> tuple[list[Line], list
                     break
     if not skipped:
         parts.append(page[at:])
-    elif start >= 0:
-        named.append((start, lost + (0 if link else len(page[at:].strip())), article > 0))
     end_line()
     for open_one in boxes:
         if open_one.end < 0:
             open_one.end = len(lines)
-    total = sum(line.size for line in lines) + sum(size for _, size, _ in named)
-    marked = any(line.article for line in lines)
-    for start, size, inside in named:
-        if size >= SURGE_CHARS and 2 * size > total and (inside or not marked):
-            return lines, boxes, start
-    return lines, boxes, -1
-
-
-def page_lines(page: str) -> tuple[list[Line], list[Box]]:
-    """Lines of a page and the boxes that hold them; what only its name gives away is skipped unless it holds most of the text."""
-    spared: set[int] = set()
-    while True:
-        lines, boxes, heavy = _parse(page, spared, len(spared) <= SPARED)
-        if heavy < 0:
-            return lines, boxes
-        spared.add(heavy)
+    return lines, boxes
 
 
 def _runs(lines: list[Line], boxes: list[Box]) -> list[list[Line]]:

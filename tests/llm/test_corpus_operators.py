@@ -201,6 +201,30 @@ def test_short_blocks_of_an_article_are_kept():
     assert main_text.main_text(page) == f"On rain By A. Writer 4 May Weather {sentence(1, 30)} The end."
 
 
+PROSE = "The river rose for three days and nobody in the valley could remember such a spring before. " * 3
+
+
+@pytest.mark.parametrize(
+    "page,ending",
+    [
+        (f"<article><p>{PROSE}</p><svg class=icon/><p>The end.</p></article>", "The end."),
+        (f"<head><title>x</title></head><body><form action=a><div><p>{PROSE}</p><p>{PROSE}</p></div></form></body>", "before."),
+        (f"<html><head><meta charset=utf-8><title>x</title><body><div><p>{PROSE}</p></div></body>", "before."),
+        (f"<article><p>{PROSE}</p><div class='share-price'>12 pounds</div><p class='notice-period'>Three months</p><p class='site-footer'>About</p></article>", "12 pounds Three months"),
+        *[("<div class=widget>" * deep + f"<p>{PROSE}</p><div class=ad>Buy now</div><p>{PROSE}</p>" + "</div>" * deep, "before.") for deep in (8, 9, 500)],
+    ],
+)
+def test_markup_habits_cost_no_text(page, ending):
+    text = main_text.main_text(page)
+    assert text.startswith("The river rose") and text.endswith(ending) and "Buy now" not in text
+
+
+def test_very_long_pages_are_read_whole():
+    blocks = [f"{at} {PROSE}".strip() for at in range(3000)]
+    page = "<nav><a href=a>Home</a></nav><div>" + "".join(f"<p>{block}</p>" for block in blocks) + "</div><footer>About</footer>"
+    assert main_text.main_text(page) == " ".join(blocks)
+
+
 def test_odd_pages_have_a_result(spark):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "<p"), (4, "u", "<nav>never closed"), (5, "u", "a < b"), (5, "u", "a < b")]
     result = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
