@@ -12,6 +12,7 @@ from fleetlife.plans.common import READINGS_CTE, unit_readings, with_ctes
 from fleetlife.schema import ALL_SENSORS, SENSORS, SETTINGS
 from fleetlife.session import run_folder
 from fleetlife.sources import tables as T
+from fleetlife.sources.snapshots import default_layer, new_snapshot, publish
 from fleetlife.sources.readings import usable
 
 CHECKED = (*SETTINGS, *ALL_SENSORS)
@@ -56,12 +57,14 @@ def clean_sensors(spark: SparkSession, tables: str) -> DataFrame:
 def write_silver(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
     """Write the silver layer: labelled train readings minus the sensors that cleaning drops.
 
-    Each data set gets its own table, ``{path}/{number}``, without its dropped sensors;
-    ``{path}/dropped`` lists them with the reason.  ``path`` must not hold a layer yet;
-    by default it is a new folder below the checkpoint folder.  Returns all tables in one
-    layout, in which a sensor is null for the data sets that drop it.
+    Each data set gets its own numbered table without its dropped sensors; the table
+    ``dropped`` lists them with the reason.  The layer at ``path``, by default below the
+    checkpoint folder, is replaced as a whole (:mod:`fleetlife.sources.snapshots`).
+    Returns all tables in one layout, in which a sensor is null for the data sets that
+    drop it.
     """
-    path = path or run_folder(spark, "silver")
+    layer_path = path or default_layer(spark, "silver", tables)
+    path = new_snapshot(layer_path)
     clean_sensors(spark, tables).write.parquet(f"{path}/dropped")
     dropped = {(row["dataset"], row["column_name"]) for row in spark.read.parquet(f"{path}/dropped").collect()}
     columns = ["dataset", "engine_id", "time_cycles", *SETTINGS, *ALL_SENSORS, "rul"]
@@ -76,6 +79,7 @@ def write_silver(spark: SparkSession, tables: str, path: str | None = None) -> D
         kept = [c for c in columns if (name, c) not in dropped]
         spark.read.parquet(staged).where(F.col("part") == part).select(*kept).write.parquet(f"{path}/{part}")
         layer = layer.unionByName(spark.read.parquet(f"{path}/{part}"), allowMissingColumns=True)
+    publish(spark, layer_path, path)
     return layer.select(*columns)
 
 
