@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,9 +11,12 @@ from fleetlife.functions.columns import is_missing, is_nonfinite
 from fleetlife.operators import series as S
 from fleetlife.operators.series import SeriesSpec
 from fleetlife.plans.common import READINGS_CTE, SPEC, USABLE_LINES_SQL, unit_readings, with_ctes
-from fleetlife.schema import ALL_SENSORS, CYCLE, SENSORS, SETTINGS, UNIT
+from fleetlife.schema import ALL_SENSORS, CYCLE, POSITIONAL_LAYOUT, SENSORS, SETTINGS, UNIT
+from fleetlife.session import reuse
 from fleetlife.sources import readings as R
 from fleetlife.sources import tables as T
+from fleetlife.sources.snapshots import default_layer, new_snapshot, publish
+from fleetlife.sources.text import read_deliveries
 
 MEASURED = (*SETTINGS, *SENSORS)
 """Settings and recorded sensors: the cells checked for quality."""
@@ -35,6 +40,27 @@ def write_bronze(lines: DataFrame, bronze_path: str, quarantine_path: str) -> No
     R.quarantine(lines).write.mode("overwrite").parquet(quarantine_path)
 
 
+def load_text_files(spark: SparkSession, files: str, path: str | None = None, layout: Sequence[str] = POSITIONAL_LAYOUT) -> DataFrame:
+    """Load delivered text files into one typed table; lines that hold no reading go to quarantine.
+
+    ``files`` is laid out as :func:`fleetlife.sources.text.read_deliveries` says.  Writes a
+    numbered table per data set, without the columns that are empty there, and
+    ``quarantine`` with each line, its file and the reason.  The layer at ``path``, by
+    default below the checkpoint folder, is replaced as a whole.  Repeated lines stay.
+    """
+    path = path or default_layer(spark, "loaded_files", files)
+    snapshot = new_snapshot(path)
+    lines = reuse(read_deliveries(spark, files, layout))
+    lines.where("reason IS NOT NULL").select("file", "line", "reason").write.parquet(f"{snapshot}/quarantine")
+    rows = lines.where("reason IS NULL").drop("file", "line", "reason")
+    filled = rows.groupBy("dataset").agg(*[F.count(c).alias(c) for c in rows.columns if c != "dataset"]).orderBy("dataset").collect()
+    for number, counts in enumerate(filled, start=1):
+        columns = [c for c in rows.columns if c == "dataset" or counts[c]]
+        rows.where(F.col("dataset") == counts["dataset"]).select(*columns).write.parquet(f"{snapshot}/{number}")
+    publish(spark, path, snapshot)
+    return rows
+
+
 def ingest_quality_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per delivered file: unusable, repeated and late lines, and missing or non-finite cells."""
     lines = T.engine_readings(spark, tables)

@@ -9,6 +9,8 @@ split into numbered lines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
@@ -77,3 +79,26 @@ def write_layer(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         writer.option("header", "true").csv(path)
     else:
         writer.parquet(path)
+
+
+def read_deliveries(spark: SparkSession, path: str, layout: Sequence[str] = POSITIONAL_LAYOUT) -> DataFrame:
+    """Lines of all reading files below ``path/dataset=.../split=.../batch_id=.../``, with what they parse to.
+
+    ``layout`` names the fields by position.  Fields that are empty, missing at a short
+    line's end or no number are NULL; NaN and infinities stay what they are.  ``reason``
+    says why a line can't become a reading, else it is NULL; ``line`` and ``file`` tell
+    where it stands.  A missing path is an error.
+    """
+    # Named types keep codes like 007 as they are.
+    lines = spark.read.schema("value string, dataset string, split string, batch_id long").text(path)
+    fields = F.split("value", " ", -1)
+    kinds = {"engine_id": "bigint", CYCLE: "int"}
+    text = {name: F.get(fields, F.lit(at)) for at, name in enumerate(layout)}
+    # Only digits make a whole number: casts would also take 7.5.
+    value = {
+        name: F.when(field.rlike(r"^[+-]?[0-9]+$"), field.try_cast(kinds[name])) if name in kinds else F.when(F.trim(field) != "", field.try_cast("double"))
+        for name, field in text.items()
+    }
+    parsed = lines.select("batch_id", "dataset", "split", *[value[name].alias(name) for name in layout], F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
+    reason = F.when(F.col("engine_id").isNull(), "no_engine_id").when(F.col(CYCLE).isNull(), "no_cycle").when(F.col(CYCLE) < 1, "cycle_below_1")
+    return parsed.withColumn("reason", reason)
