@@ -115,7 +115,8 @@ def error_histograms(spark: SparkSession, tables: str) -> DataFrame:
 def error_box_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Box-plot statistics of signed validation error per remaining-life range and model."""
     val = _residuals(spark, tables).where(F.col("eval_split") == "val").withColumn("rul_range", E.rul_range_of())
-    val = val.where(F.col("rul_range").isNotNull())
+    # Quantiles read the errors several times.
+    val = reuse(val.where(F.col("rul_range").isNotNull()).select("model_name", "rul_range", "error"))
     return Q.box_stats(val, ["model_name", "rul_range"], "error")
 
 
