@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY = 10_000
@@ -105,6 +105,26 @@ def exact_quantiles(
     return wide
 
 
+def kth_smallest(values: DataFrame, keys: Sequence[str], value: str, k: Column, name: str) -> DataFrame:
+    """Per group of ``keys``, the ``k``-th smallest value as ``name``; no row if the group has fewer.
+
+    ``k`` is an expression of the group's row count ``n``.  Approximate quantiles cut the values
+    into a thousand ranges, and only the range that holds the rank is ordered.  NULLs are ignored.
+    """
+    keys = list(keys)
+    v = values.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    edges = F.percentile_approx("_v", [i / 1000 for i in range(1, 1000)], ACCURACY)
+    groups = v.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), edges.alias("_edges")).withColumn("_k", k)
+    counted = v.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    placed = counted.join(F.broadcast(groups), keys).withColumn("_range", F.size(F.filter("_edges", lambda edge: edge < F.col("_v"))))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = placed.groupBy(*keys, "_k", "_range").agg(F.sum("_c").alias("_in")).withColumn("_below", F.coalesce(F.sum("_in").over(earlier), F.lit(0)))
+    holding = ranges.where("_below < _k AND _k <= _below + _in").select(*keys, "_range", "_below")
+    upto = F.col("_below") + F.sum("_c").over(Window.partitionBy(*keys).orderBy("_v"))
+    inside = placed.join(F.broadcast(holding), [*keys, "_range"]).withColumn("_upto", upto)
+    return inside.where("_upto >= _k").groupBy(*keys).agg(F.min("_v").alias(name))
+
+
 def box_stats(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Quartiles, whiskers (most extreme values within 1.5 IQR of the quartiles) and outlier count."""
     keys = list(keys)

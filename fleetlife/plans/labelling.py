@@ -22,13 +22,23 @@ from fleetlife.plans.common import (
 from fleetlife.schema import CYCLE, RUL_CAP
 from fleetlife.sources import tables as T
 from fleetlife.sources import truth
+from fleetlife.sources.snapshots import default_layer, new_snapshot, publish
 from fleetlife.sources.truth import batch_truth_counts, parse_truth_lines
 
 
-def parse_truth(spark: SparkSession, tables: str) -> DataFrame:
-    """One integer remaining-life value per truth-file line position."""
-    parsed, _ = parse_truth_lines(T.rul_file_lines(spark, tables))
-    return parsed
+def parse_truth(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+    """One integer remaining-life value per truth-file line position.
+
+    Saves these as ``truth`` and unusable lines with a reason as ``quarantine``; the layer at
+    ``path``, by default below the checkpoint folder, is replaced as a whole.
+    """
+    layer = path or default_layer(spark, "truth", tables)
+    path = new_snapshot(layer)
+    parsed, quarantined = parse_truth_lines(T.rul_file_lines(spark, tables))
+    parsed.write.parquet(f"{path}/truth")
+    quarantined.write.parquet(f"{path}/quarantine")
+    publish(spark, layer, path)
+    return spark.read.parquet(f"{path}/truth")
 
 
 def truth_quarantine(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,6 +7,8 @@ regime, with means and deviations of run-to-failure engines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,28 +28,34 @@ def _condition() -> list[Column]:
     return [F.floor(step * finite(c) + 0.5).alias(name) for name, step, c in zip(CONDITION, STEPS, SETTINGS)]
 
 
-def fit_regimes(readings: DataFrame) -> DataFrame:
+def fit_regimes(readings: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """Regimes of each data set, numbered by condition, with ``mean_`` and ``std_`` of every sensor.
 
     A sensor with one value only has that mean and a deviation of 1; one without values
     has neither.
     """
     facts = []
-    for s in SENSORS:
+    for s in sensors:
         constant = F.min(s) == F.max(s)
         facts += [F.when(constant, F.min(s)).otherwise(F.avg(s)).alias(f"mean_{s}"), F.when(constant, 1.0).otherwise(F.stddev_pop(s)).alias(f"std_{s}")]
-    known = readings.select("dataset", *_condition(), *[finite(s).alias(s) for s in SENSORS]).dropna(subset=list(CONDITION))
+    known = readings.select("dataset", *_condition(), *[finite(s).alias(s) for s in sensors]).dropna(subset=list(CONDITION))
     number = F.row_number().over(Window.partitionBy("dataset").orderBy(*CONDITION))
     return known.groupBy("dataset", *CONDITION).agg(*facts).withColumn("regime", number.cast("int"))
 
 
-def apply_regimes(readings: DataFrame, regimes: DataFrame) -> DataFrame:
+def apply_regimes(readings: DataFrame, regimes: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
     """Readings with their ``regime`` and sensors in deviations from its mean; NULL where the regime is unknown."""
-    scaled = [((finite(s) - F.col(f"mean_{s}")) / F.col(f"std_{s}")).alias(s) for s in SENSORS]
-    placed = readings.select(*READING_KEY, *_condition(), *SENSORS)
+    scaled = [((finite(s) - F.col(f"mean_{s}")) / F.col(f"std_{s}")).alias(s) for s in sensors]
+    placed = readings.select(*READING_KEY, *_condition(), *sensors)
     return placed.join(regimes, ["dataset", *CONDITION], "left").select(*READING_KEY, "regime", *scaled)
 
 
+def standardised_readings(spark: SparkSession, tables: str, sensors: Sequence[str], split: str | None = None) -> DataFrame:
+    """Readings with ``regime`` and only these sensors, standardised within it; optionally of one split."""
+    readings = reuse(unit_readings(spark, tables, [*SETTINGS, *sensors], split))
+    return apply_regimes(readings, fit_regimes(readings.where("split = 'train'"), sensors), sensors)
+
+
 def normalize_by_regime(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
     """Every reading with its regime and sensors standardised within it.
 
