@@ -45,7 +45,7 @@ def test_rolling_features_match_pandas(spark, block_cycles):
     assert (constant.y_rolling_std_20 == 0).all() and (constant.y_slope_10 == 0).all()
 
 
-@pytest.mark.parametrize("wanted", [rolling.Wanted(("x", "y"), (5, 10, 20))])
+@pytest.mark.parametrize("wanted", [rolling.Wanted(("x", "y"), (5, 10, 20)), rolling.Wanted(("x", "y"), trend=10)])
 def test_many_blocks_are_evaluated_in_bounded_portions(wanted):
     sizes = np.full(1000, 400)
     entries = pa.StructArray.from_arrays([pa.array(np.arange(sizes.sum()))], ["cycle"])
