@@ -77,7 +77,7 @@ def rolling_slope(spark: SparkSession, tables: str) -> DataFrame:
 def ewma_features(spark: SparkSession, tables: str) -> DataFrame:
     """Exponentially weighted moving averages (spans 5, 10, 20; no bias adjustment) per sensor."""
     spans = FT.DEFAULT_SPANS
-    wide = S.ewma(finite_layout(spark, tables), SENSORS, spans, keep=[CYCLE], spec=SPEC)
+    wide = rolling_features(unit_readings(spark, tables, SENSORS), SENSORS, spec=SPEC, spans=spans)
     entries = [({"sensor": s, "span": n}, {"ewma": f"{s}_ewma_{n}"}) for s in SENSORS for n in spans]
     return FT.long_format(wide, READING, entries)
 
