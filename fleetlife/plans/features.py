@@ -56,7 +56,7 @@ def lag_features(spark: SparkSession, tables: str) -> DataFrame:
 def lag_delta(spark: SparkSession, tables: str) -> DataFrame:
     """Change of each sensor over 5 and 15 readings: value minus its filled lag."""
     ks = (5, 15)
-    wide = S.trailing(lag_layout(spark, tables), FT.lag_columns(SENSORS, ks), max(ks), [*READING, *SENSORS], SPEC)
+    wide = rolling_features(unit_readings(spark, tables, SENSORS), SENSORS, spec=SPEC, lags=ks, keep=SENSORS)
     entries = [({"sensor": s, "k": k}, {"delta": f"_d_{s}_{k}"}) for s in SENSORS for k in ks]
     wide = wide.select(*READING, *[(F.col(s) - F.col(f"{s}_lag_{k}")).alias(f"_d_{s}_{k}") for s in SENSORS for k in ks])
     return FT.long_format(wide, READING, entries)
