@@ -1,8 +1,8 @@
 """Feature jobs: trailing statistics, lags, differences, slopes and EWMA per unit.
 
-Each job reads the readings of both splits, turns NaN and infinity into NULL,
-lays units out in bounded blocks and evaluates its windows with
-:mod:`fleetlife.operators.series`; results are long tables (one row per reading
+Each job reads the readings of both splits, where NaN and infinity count as missing,
+packs units into bounded blocks and evaluates its features with
+:mod:`fleetlife.operators.rolling`; results are long tables (one row per reading
 and sensor, and window, lag or span).
 """
 
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlife.operators import features as FT
-from fleetlife.operators import series as S
 from fleetlife.operators.rolling import rolling_features
 from fleetlife.plans.common import READINGS_CTE, SPEC, unit_readings, with_ctes
 from fleetlife.schema import CYCLE, TRENDING_SENSORS, UNIT
@@ -21,11 +20,6 @@ READING = [*UNIT, CYCLE]
 SENSORS = TRENDING_SENSORS
 
 
-def finite_layout(spark: SparkSession, tables: str, carry: bool = False) -> DataFrame:
-    r = FT.finite_readings(unit_readings(spark, tables, SENSORS), SENSORS)
-    return S.layout(r, SPEC, carry=SENSORS if carry else ())
-
-
 def rolling_sensor_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Trailing mean, sample std, min and max per trending sensor over 5, 10 and 20 readings."""
     windows = FT.DEFAULT_WINDOWS
@@ -41,14 +35,10 @@ def rolling_sensor_stats(spark: SparkSession, tables: str) -> DataFrame:
     return FT.long_format(wide, READING, entries)
 
 
-def lag_layout(spark: SparkSession, tables: str) -> DataFrame:
-    return FT.with_lag_inputs(finite_layout(spark, tables, carry=True), SENSORS, SPEC)
-
-
 def lag_features(spark: SparkSession, tables: str) -> DataFrame:
     """Each sensor 1, 3 and 5 readings earlier, filled forward then backward within the unit."""
     lags = FT.DEFAULT_LAGS
-    wide = S.trailing(lag_layout(spark, tables), FT.lag_columns(SENSORS, lags), max(lags), READING, SPEC)
+    wide = rolling_features(unit_readings(spark, tables, SENSORS), SENSORS, spec=SPEC, lags=lags)
     entries = [({"sensor": s, "lag": k}, {"lag_value": f"{s}_lag_{k}"}) for s in SENSORS for k in lags]
     return FT.long_format(wide, READING, entries)
 
@@ -64,7 +54,7 @@ def lag_delta(spark: SparkSession, tables: str) -> DataFrame:
 
 def first_difference(spark: SparkSession, tables: str) -> DataFrame:
     """Change of each sensor from the previous reading of the unit; 0 on the first reading."""
-    wide = S.trailing(finite_layout(spark, tables), FT.diff_columns(SENSORS), 1, READING, SPEC)
+    wide = rolling_features(unit_readings(spark, tables, SENSORS), SENSORS, spec=SPEC, diff=True)
     return FT.long_format(wide, READING, [({"sensor": s}, {"diff": f"{s}_diff"}) for s in SENSORS])
 
 
