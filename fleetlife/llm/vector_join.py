@@ -34,8 +34,8 @@ FIT_VALUES = 1 << 21
 """Size of the sample, in numbers, that the axes are fitted on.  They steer the order, not the result."""
 BLOCK_VALUES = 1 << 18
 """Size of a block of the order, in numbers."""
-BRANCH_BITS = 3
-"""Eight intervals make one of the next level."""
+BRANCH_BITS = 5
+"""So many bits of a block's number are one level of the tree: 32 intervals make one of the next, so that few levels need queries."""
 LEAF = 256
 """Intervals of up to so many vectors are compared vector by vector."""
 SLACK = 1e-6
@@ -154,12 +154,20 @@ def spanning_links(linked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]
 
 
 def _fitted_axes(vectors: DataFrame) -> dict[int, np.ndarray]:
-    """Axes per vector size, fitted on a bounded sample drawn by a hash of the id."""
+    """Axes per vector size, fitted in a task on a bounded sample drawn by a hash of the id; only they are collected."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [batch for batch in batches if batch.num_rows]
+        if parts:
+            sample = np.concatenate([_matrix(part, part.column("size")[0].as_py()) for part in parts])
+            trees = np.concatenate([part.column("tree").to_numpy(zero_copy_only=False).astype(str) for part in parts])
+            yield pa.RecordBatch.from_arrays([pa.array([leading_axes(unit(sample), trees, AXES).ravel()])], ["axes"])
+
     axes = {}
     for size, count in vectors.groupBy("size").count().collect():
-        rows = vectors.where(F.col("size") == size).select("tree", "vector", F.xxhash64("id").alias("turn"))
-        sample = rows.orderBy("turn").limit(max(2, FIT_VALUES // size)).select("tree", F.col("vector").cast("array<double>")).toPandas()
-        axes[size] = leading_axes(unit(np.stack(sample["vector"])), sample["tree"].to_numpy(str), AXES)
+        rows = vectors.where(F.col("size") == size).select("tree", "size", "vector", F.xxhash64("id").alias("turn"))
+        sample = rows.orderBy("turn").limit(max(2, FIT_VALUES // size)).coalesce(1)
+        axes[size] = np.array(sample.mapInArrow(fit, "axes array<double>").head()["axes"]).reshape(size, -1)
     return axes
 
 
@@ -221,7 +229,7 @@ BLOCK_TYPES = {"tree": pa.string(), "size": pa.int32(), "code": pa.int64(), "n":
 
 
 def _parents(nodes: DataFrame) -> DataFrame:
-    """The next level of the tree of intervals: up to eight neighbours in one box and one ball."""
+    """The next level of the tree of intervals: neighbours in one box and one ball."""
 
     def wrap(rows: pa.Table) -> pa.Table:
         parts = rows.sort_by("code").to_pylist()

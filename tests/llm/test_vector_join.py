@@ -48,3 +48,15 @@ def test_empty_and_unusable_tables(spark):
     df = spark.createDataFrame([(1, None, 1, "x", 1), (2, [0.0], 1, "x", 1)], COLUMNS.format("float"))
     assert sorted(map(tuple, vector_join.near_duplicate_vectors(df).collect())) == [(1, 0, 1, True), (2, 0, 2, True)]
     assert vector_join.near_duplicate_vectors(df.limit(0)).collect() == []
+
+
+def test_only_axes_reach_the_driver(spark, monkeypatch):
+    rows = np.random.default_rng(2).normal(size=(50, 4)).tolist()
+    df = spark.createDataFrame([(at, row, 1, "x", 1) for at, row in enumerate(rows)], COLUMNS.format("double"))
+
+    def collected(*_):
+        raise AssertionError("vectors were collected")
+
+    for way in ("toPandas", "toArrow", "toLocalIterator"):
+        monkeypatch.setattr(type(df), way, collected)
+    assert vector_join.near_duplicate_vectors(df).count() == 50
