@@ -74,12 +74,12 @@ def lifecycle_profile(spark: SparkSession, tables: str) -> DataFrame:
 def setting_sensor_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Every train reading paired per operating setting and sensor, values as read."""
     r = unit_readings(spark, tables, [*SETTINGS, *SENSORS], split="train")
-    entries = [
-        F.struct(F.lit(s).alias("setting"), F.col(s).alias("x"), F.lit(c).alias("sensor"), F.col(c).alias("y"))
-        for s in SETTINGS
-        for c in SENSORS
-    ]
-    return r.select("dataset", "engine_id", CYCLE, F.inline(F.array(*entries)))
+    # One step per level: sensors stay one array of numbers until each is a row.
+    settings = F.array(*[F.struct(F.lit(s).alias("setting"), F.col(s).alias("x")) for s in SETTINGS])
+    points = r.select("dataset", "engine_id", CYCLE, F.array(*SENSORS).alias("values"), F.inline(settings))
+    points = points.select("dataset", "engine_id", CYCLE, "setting", "x", F.posexplode("values").alias("at", "y"))
+    sensor = F.get(F.array(*[F.lit(c) for c in SENSORS]), F.col("at"))
+    return points.select("dataset", "engine_id", CYCLE, "setting", "x", sensor.alias("sensor"), "y")
 
 
 def sample_rows(spark: SparkSession, tables: str, n: int = 2000, seed: int = 42) -> DataFrame:
